@@ -88,7 +88,7 @@ def ordered_child_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_child_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization and identifier of each request's first child, as text."""
     req = read_requests(spark, data_dir).where(json_array_length("child_array") > 0)
-    first = F.element_at(json_array_elements("child_array"), 1)
+    first = F.try_element_at(json_array_elements("child_array"), F.lit(1))
     return req.select(
         "request_id",
         child_field(first, "organization_id").alias("first_org"),
