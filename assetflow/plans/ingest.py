@@ -188,6 +188,29 @@ def write_outputs(tables: dict[str, DataFrame], out_dir: str) -> None:
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
 
 
+def ingest_tables(
+    records: DataFrame,
+    taken: DataFrame,
+    entity_base: int,
+    capture_base: int,
+    as_of: dt.datetime | None = None,
+    order: tuple[str, ...] = ("seq",),
+) -> dict[str, DataFrame]:
+    """Outcomes and the five storage tables of a batch of records judged against ``taken``.
+
+    ``taken`` holds the ``(organization_id, identifier)`` names live before the batch; new
+    ids start after ``entity_base`` and ``capture_base``.
+    """
+    stamp = run_time(as_of)
+    parsed = parse_records(records, list(order))
+    decided = decide(parsed, taken)
+    numbered = number_accepted(decided, entity_base, capture_base)
+    accepted = numbered.where(F.col("status") == "Success")
+    outputs = fan_out(accepted, stamp)
+    outputs["outcomes"] = numbered.select(*OUTCOME_COLUMNS)
+    return outputs
+
+
 def add_storage(
     records: DataFrame,
     warehouse: DataFrame,
@@ -201,18 +224,12 @@ def add_storage(
     ``out_dir``, and returns the outcomes: one row per distinct seq with status,
     description (NULL on success) and the new entity_id (NULL on failure).
     """
-    stamp = run_time(as_of)
-    parsed = parse_records(records, list(order))
-    decided = decide(parsed, live_keys(warehouse))
-    numbered = number_accepted(
-        decided, max_key(warehouse, "entity_id"), max_key(warehouse, "capture_id")
+    outputs = ingest_tables(
+        records, live_keys(warehouse), max_key(warehouse, "entity_id"), max_key(warehouse, "capture_id"),
+        as_of, order,
     )
-    accepted = numbered.where(F.col("status") == "Success")
-    outputs = fan_out(accepted, stamp)
-    outputs["outcomes"] = numbered.select(*OUTCOME_COLUMNS)
     write_outputs(outputs, out_dir)
-    spark = records.sparkSession
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    return records.sparkSession.read.parquet(f"{out_dir}/outcomes")
 
 
 def add_storage_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

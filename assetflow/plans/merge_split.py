@@ -128,16 +128,17 @@ def _decide_rounds(candidates: DataFrame, checks: DataFrame, produces: DataFrame
     return state
 
 
-def decide(requests: DataFrame, warehouse: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+def decide(requests: DataFrame, taken: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
     """Verdicts of all requests and the typed children of accepted ones.
 
+    ``taken`` holds the ``(organization_id, identifier)`` names live before the batch.
     Returns ``(outcomes, children)``: outcomes without ids (``accepted`` flag instead),
     and every child of requests passing rules 1-6 with ``accepted``.
     """
     checkpoint_dir(requests.sparkSession)
     judged = judge_shape(requests, order).checkpoint()
     children = explode_children(judged).checkpoint()
-    live = live_keys(warehouse).distinct()
+    live = taken.select(*KEY).distinct()
 
     not_exempt = F.col("identifier") != F.col("_excluded")
     # Rule 7 compares names in the first child's organization, the document rule in the child's own.
@@ -228,26 +229,23 @@ def decide(requests: DataFrame, warehouse: DataFrame, order: list[str]) -> tuple
     return outcomes, kids
 
 
-def merge_split(
+def merge_split_tables(
     requests: DataFrame,
-    warehouse: DataFrame,
-    out_dir: str,
+    taken: DataFrame,
+    entity_base: int,
+    capture_base: int,
     as_of: dt.datetime | None = None,
     order: tuple[str, ...] = ("request_id",),
-) -> DataFrame:
-    """Apply merge and split ``requests`` against ``warehouse``.
+) -> dict[str, DataFrame]:
+    """Output tables of a batch of requests judged against the names in ``taken``.
 
-    Writes, under ``out_dir``, the five storage tables for children of accepted requests,
-    ``storage_relationship`` (every child x every distinct parent of an accepted request)
-    and ``outcomes``, and returns the outcomes.
+    New entity and capture ids start after ``entity_base`` and ``capture_base``.
     """
     allow_duplicate_keys(requests.sparkSession)
     stamp = run_time(as_of)
-    outcomes, children = decide(requests, warehouse, list(order))
+    outcomes, children = decide(requests, taken, list(order))
     rejected_first = ~F.col("accepted")
     numbered = with_positions(children, [rejected_first, F.col("_ord"), F.col("pos")], name="_n", start=1)
-    entity_base = max_key(warehouse, "entity_id")
-    capture_base = max_key(warehouse, "capture_id")
     accepted_children = numbered.where("accepted").select(
         "*",
         (F.col("_n") + F.lit(entity_base)).alias("entity_id"),
@@ -262,6 +260,26 @@ def merge_split(
         parents, "request_id"
     ).select("entity_id", "parent_id")
     tables["outcomes"] = outcomes.join(ids, "request_id", "left").select(*OUTCOME_COLUMNS)
+    return tables
+
+
+def merge_split(
+    requests: DataFrame,
+    warehouse: DataFrame,
+    out_dir: str,
+    as_of: dt.datetime | None = None,
+    order: tuple[str, ...] = ("request_id",),
+) -> DataFrame:
+    """Apply merge and split ``requests`` against ``warehouse``.
+
+    Writes, under ``out_dir``, the five storage tables for children of accepted requests,
+    ``storage_relationship`` (every child x every distinct parent of an accepted request)
+    and ``outcomes``, and returns the outcomes.
+    """
+    tables = merge_split_tables(
+        requests, live_keys(warehouse), max_key(warehouse, "entity_id"), max_key(warehouse, "capture_id"),
+        as_of, order,
+    )
     write_outputs(tables, out_dir)
     return requests.sparkSession.read.parquet(f"{out_dir}/outcomes")
 
