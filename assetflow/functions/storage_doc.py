@@ -6,7 +6,7 @@ that a field that is present but cannot be typed can be told apart from a missin
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetflow.functions.columns import UNSIGNED_DECIMAL_RE
@@ -44,15 +44,20 @@ MSG_CAPACITY = "Capacity must numeric."
 MSG_USED = "Used must be numeric."
 
 
-def typed_fields(doc: Column) -> list[Column]:
-    """Columns ``doc_ok``, the 22 typed fields and ``invalid_fields`` for a JSON text column.
+def with_typed_fields(df: DataFrame, doc: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``doc_ok``, the 22 typed fields and ``invalid_fields``.
 
     ``doc_ok`` is true when the text is a JSON object. Enum fields keep only labels of
     their domain, metrics become decimal(38,9); ``invalid_fields`` lists, sorted, the
     enum and metric fields that are present but not typeable.
+
+    The document is parsed once, in a projection of its own: referenced from conditional
+    branches, a parse would not be shared between the fields and would run per field.
     """
-    raw = json_fields_as_text(doc, DOC_FIELDS)
-    ok = is_json_object(doc)
+    parsed = df.select(
+        *keep, is_json_object(doc).alias("doc_ok"), json_fields_as_text(doc, DOC_FIELDS).alias("_raw")
+    )
+    raw, ok = F.col("_raw"), F.col("doc_ok")
     typed = {}
     bad = {}
     for f in TEXT_FIELDS:
@@ -68,11 +73,12 @@ def typed_fields(doc: Column) -> list[Column]:
     invalid = F.filter(
         F.array(*[F.when(bad[f], F.lit(f)) for f in sorted(bad)]), lambda x: x.isNotNull()
     )
-    return [
-        ok.alias("doc_ok"),
+    return parsed.select(
+        *keep,
+        ok,
         *[typed[f].alias(f) for f in RECORD_COLUMNS],
         F.when(ok, invalid).alias("invalid_fields"),
-    ]
+    )
 
 
 def local_failure(rec_cols: dict[str, Column]) -> tuple[Column, Column]:

@@ -86,7 +86,7 @@ def users_without_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose organization_id matches no organization (NULL included)."""
     users = read_table(spark, data_dir, "user_accounts").select("id", "organization_id")
     orgs = read_table(spark, data_dir, "organizations").select(F.col("id").alias("organization_id"))
-    return anti_join(users, orgs, ["organization_id"])
+    return anti_join(users, orgs, ["organization_id"]).select("id", "organization_id")
 
 
 def users_with_orgid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +159,64 @@ def role_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         ("orgid", F.col("orgid")),
     )
     return with_org.select("id", doc.alias("role_json"))
+
+
+# Reference SQL for the reports above, over the account tables by name.
+
+CURRENT_SETTINGS_SQL = """
+SELECT resource_type, resource_id, setting_group, id, settings, description
+FROM resource_settings s
+WHERE id = (SELECT max(id) FROM resource_settings t WHERE t.resource_type = s.resource_type
+            AND t.resource_id = s.resource_id AND t.setting_group = s.setting_group)
+"""
+
+DUPLICATE_ACCOUNTS_SQL = """
+SELECT email, organization_id, count(*) AS n FROM user_accounts
+WHERE email IS NOT NULL AND organization_id IS NOT NULL
+GROUP BY email, organization_id HAVING count(*) > 1
+"""
+
+DANGLING_MEMBERSHIPS_SQL = """
+SELECT m.role_id, m.user_id, r.id IS NULL AS missing_role, u.id IS NULL AS missing_user
+FROM role_members m
+LEFT JOIN account_roles r ON r.id = m.role_id
+LEFT JOIN user_accounts u ON u.id = m.user_id
+WHERE r.id IS NULL OR u.id IS NULL
+"""
+
+USERS_WITH_KEYS_SQL = """
+SELECT id, email FROM user_accounts u WHERE EXISTS (SELECT 1 FROM api_keys k WHERE k.user_id = u.id)
+"""
+
+USERS_WITHOUT_ORGANIZATION_SQL = """
+SELECT id, organization_id FROM user_accounts u
+WHERE NOT EXISTS (SELECT 1 FROM organizations o WHERE o.id = u.organization_id)
+"""
+
+USERS_WITH_ORGID_SQL = """
+SELECT u.id, u.organization_id, o.orgid FROM user_accounts u LEFT JOIN organizations o ON o.id = u.organization_id
+"""
+
+MEMBERSHIPS_WITH_ROLES_SQL = """
+SELECT m.user_id, m.role_id, r.name, r.description, r.organization_id, o.orgid
+FROM role_members m
+JOIN (account_roles r JOIN organizations o ON o.id = r.organization_id) ON r.id = m.role_id
+"""
+
+USERS_BY_STATUS_SQL = "SELECT id, status FROM user_accounts WHERE status IN ('active', 'invited')"
+
+ACTIVE_USERS_OF_SQL = """
+SELECT id, email, organization_id, status FROM user_accounts WHERE organization_id = 37 AND status = 'active'
+"""
+
+ACCOUNT_EPOCH_MS_SQL = """
+SELECT id, CAST(floor(epoch_us(created_at) / 1000) AS BIGINT) AS created_at_ms,
+       CAST(floor(epoch_us(locked_at) / 1000) AS BIGINT) AS locked_at_ms,
+       make_timestamp(CAST(floor(epoch_us(created_at) / 1000) AS BIGINT) * 1000) AS created_at_back
+FROM user_accounts
+"""
+
+STAMPED_ROLES_SQL = """
+SELECT id, TIMESTAMP '2026-07-01 00:00:00' AS created_at, TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM account_roles
+"""

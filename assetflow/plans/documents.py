@@ -1,7 +1,7 @@
 """Per-document reports over the raw storage records (``storage_records.doc``).
 
 Rows equal in ``seq`` are copies of one submission, so every report first keeps one row
-per ``seq`` (a partial-aggregated ``dropDuplicates``). Documents are parsed only for the
+per ``seq`` (a hash-aggregated ``distinct``). Documents are parsed only for the
 fields a report needs.
 """
 
@@ -19,14 +19,15 @@ from assetflow.functions.columns import (
 )
 from assetflow.functions.enums import STORAGE_DOMAINS, domain_table, enum_ordinal, enum_retire_label
 from assetflow.functions.jsonfn import is_json_object, json_fields_as_text, json_get
-from assetflow.functions.storage_doc import RECORD_COLUMNS, typed_fields
+from assetflow.functions.storage_doc import RECORD_COLUMNS, with_typed_fields
 from assetflow.operators.ids import assign_ids, max_key
 from assetflow.sources.tables import read_table
 
 
 def distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(seq, doc)`` once per seq."""
-    return read_table(spark, data_dir, "storage_records").select("seq", "doc").dropDuplicates(["seq"])
+    # Copies agree in every column, so a hash distinct keeps one row per seq.
+    return read_table(spark, data_dir, "storage_records").select("seq", "doc").distinct()
 
 
 def _objects(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
@@ -66,8 +67,7 @@ def capacity_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON-object document as a typed record of its 22 fields plus ``invalid_fields``."""
-    docs = distinct_documents(spark, data_dir)
-    typed = docs.select("seq", *typed_fields(F.col("doc")))
+    typed = with_typed_fields(distinct_documents(spark, data_dir), F.col("doc"), ["seq"])
     return typed.where("doc_ok").select("seq", *RECORD_COLUMNS, "invalid_fields")
 
 

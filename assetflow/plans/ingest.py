@@ -24,11 +24,11 @@ from assetflow.functions.columns import gb_to_bytes, run_time
 from assetflow.functions.storage_doc import (
     MSG_ALREADY_PRESENT,
     local_failure,
-    typed_fields,
+    with_typed_fields,
     usage_values,
 )
 from assetflow.operators.ids import max_key, with_positions
-from assetflow.session import new_output_dir
+from assetflow.session import checkpoint_dir, new_output_dir
 from assetflow.sources.tables import read_table
 
 STORAGE_TABLES = [
@@ -59,13 +59,15 @@ def parse_records(records: DataFrame, order: list[str]) -> DataFrame:
     Rows equal in ``seq`` are copies, so one of them stands for all.
     """
     extra = [c for c in order if c != "seq"]
-    distinct = records.select("seq", "doc", "excluded_name", *extra).dropDuplicates(["seq"])
-    return distinct.select(
+    # Copies agree in every column, so a hash distinct over all of them keeps one per seq.
+    distinct = records.select("seq", "doc", "excluded_name", *extra).distinct()
+    keyed = distinct.select(
         "seq",
+        "doc",
         F.struct(*[F.col(c) for c in order]).alias("_ord"),
         F.coalesce(F.col("excluded_name"), F.lit("")).alias("_excluded"),
-        *typed_fields(F.col("doc")),
     )
+    return with_typed_fields(keyed, F.col("doc"), ["seq", "_ord", "_excluded"])
 
 
 def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
     """
     c = {name: F.col(name) for name in parsed.columns}
     before, after = local_failure(c)
-    staged = parsed.select("*", before.alias("_pre"), after.alias("_post"))
+    # Materialised once: it feeds both the per-name aggregate and the join back, and a
+    # filter on it would otherwise be pushed into the parse and re-parse the document.
+    staged = parsed.select("*", before.alias("_pre"), after.alias("_post")).checkpoint()
     valid = F.col("_pre").isNull() & F.col("_post").isNull()
     exempt = F.col("identifier") == F.col("_excluded")
     claims = staged.where(F.col("_pre").isNull()).select(
@@ -201,6 +205,7 @@ def ingest_tables(
     ``taken`` holds the ``(organization_id, identifier)`` names live before the batch; new
     ids start after ``entity_base`` and ``capture_base``.
     """
+    checkpoint_dir(records.sparkSession)
     stamp = run_time(as_of)
     parsed = parse_records(records, list(order))
     decided = decide(parsed, taken)

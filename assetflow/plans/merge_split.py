@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from assetflow.functions.columns import run_time
 from assetflow.functions.jsonfn import json_array_elements, json_array_length
-from assetflow.functions.storage_doc import MSG_ALREADY_PRESENT, local_failure, typed_fields
+from assetflow.functions.storage_doc import MSG_ALREADY_PRESENT, local_failure, with_typed_fields
 from assetflow.operators.ids import max_key, with_positions
 from assetflow.plans.ingest import fan_out, live_keys, write_outputs
-from assetflow.plans.requests import allow_duplicate_keys, child_field, child_names, repeated_values
+from assetflow.plans.requests import allow_duplicate_keys, child_field, repeated_values
 from assetflow.session import checkpoint_dir, new_output_dir
 from assetflow.sources.tables import read_table
 
@@ -58,10 +58,16 @@ def shape_message(action: Column, parents: Column, n_children: Column) -> Column
 
 def judge_shape(requests: DataFrame, order: list[str]) -> DataFrame:
     """Request-level verdicts: rules 1-5 and the repeated child names of rule 6."""
-    dups = repeated_values(child_names("child_array"))
-    msg = shape_message(F.col("storage_action"), F.col("parent_ids"), json_array_length("child_array"))
-    first = F.try_element_at(json_array_elements("child_array"), F.lit(1))
-    return requests.select(
+    # Parse the child array once per request; later expressions read the parsed columns.
+    parsed = requests.select(
+        "*",
+        json_array_elements("child_array").alias("_elems"),
+        json_array_length("child_array").alias("_n_children"),
+    ).select("*", F.transform("_elems", lambda v: child_field(v, "identifier")).alias("_names"))
+    dups = repeated_values(F.col("_names"))
+    msg = shape_message(F.col("storage_action"), F.col("parent_ids"), F.col("_n_children"))
+    first = F.try_element_at(F.col("_elems"), F.lit(1))
+    return parsed.select(
         "request_id",
         F.struct(*[F.col(c) for c in order]).alias("_ord"),
         F.coalesce(F.col("storage_action"), F.lit("")).alias("_action"),
@@ -81,10 +87,10 @@ def explode_children(judged: DataFrame) -> DataFrame:
         "request_id", "_ord", "_excluded", "_first_org",
         F.posexplode(json_array_elements("child_array")).alias("pos", "_v"),
     )
-    typed = children.select(
-        "request_id", "_ord", "_excluded", "_first_org", "pos",
-        *typed_fields(F.to_json(F.col("_v"))),
+    texts = children.select(
+        "request_id", "_ord", "_excluded", "_first_org", "pos", F.to_json(F.col("_v")).alias("_text")
     )
+    typed = with_typed_fields(texts, F.col("_text"), ["request_id", "_ord", "_excluded", "_first_org", "pos"])
     c = {name: F.col(name) for name in typed.columns}
     before, after = local_failure(c)
     return typed.select("*", before.alias("_pre"), after.alias("_post"))

@@ -29,8 +29,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def child_field(v: Column, key: str) -> Column:
-    """Field ``key`` of a child element as text; NULL for non-object elements."""
-    return F.when(variant_is_object(v), variant_text(v, key))
+    """Field ``key`` of a child element as text; NULL for non-object elements.
+
+    A key path finds nothing in arrays and scalars, so no separate object test is needed.
+    """
+    return variant_text(v, key)
 
 
 def child_names(child_array: Column | str) -> Column:
@@ -42,6 +45,7 @@ def repeated_values(values: Column) -> Column:
     """Distinct non-null values occurring at least twice, sorted by code point.
 
     Sorting first and comparing neighbours keeps this O(n log n) per array.
+    Pass a column reference: the array is read once per element.
     """
     s = F.array_sort(F.filter(values, lambda x: x.isNotNull()))
     return F.array_distinct(
@@ -73,8 +77,9 @@ def children_beside_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_child_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the child names occurring more than once, sorted and comma-joined."""
     req = read_requests(spark, data_dir).where(json_array_length("child_array").isNotNull())
-    dups = repeated_values(child_names("child_array"))
-    return req.select(
+    named = req.select("request_id", child_names("child_array").alias("_names"))
+    dups = repeated_values(F.col("_names"))
+    return named.select(
         "request_id", F.when(F.size(dups) > 0, F.array_join(dups, ",")).alias("dup_names")
     )
 
@@ -146,4 +151,21 @@ def orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("parent_id").isNotNull())
     )
     known = read_table(spark, data_dir, "warehouse_storages").select(F.col("entity_id").alias("parent_id"))
-    return anti_join(parents, known, ["parent_id"])
+    return anti_join(parents, known, ["parent_id"]).select("request_id", "parent_id")
+
+
+# Reference SQL for the reports above, over a table named storage_requests.
+
+PARENT_COUNTS_SQL = "SELECT request_id, CAST(len(parent_ids) AS INTEGER) AS n_parents FROM storage_requests"
+
+MERGE_RULE_MESSAGES_SQL = """
+SELECT request_id,
+       concat('More than ', CAST(len(parent_ids) AS VARCHAR), ' parents required for ', storage_action) AS message
+FROM storage_requests
+"""
+
+ORPHAN_PARENTS_SQL = """
+SELECT DISTINCT request_id, parent_id
+FROM (SELECT request_id, unnest(parent_ids) AS parent_id FROM storage_requests)
+WHERE parent_id IS NOT NULL AND parent_id NOT IN (SELECT entity_id FROM warehouse_storages)
+"""

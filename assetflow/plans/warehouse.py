@@ -108,3 +108,51 @@ def live_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("disk_size_capacity_bytes", 0.5, 10000).alias("median_capacity_bytes"),
         )
     )
+
+
+# Reference SQL for the reports above, over a table named warehouse_storages.
+
+LIVE_STORAGES_SQL = """
+SELECT entity_id, organization_id, identifier FROM warehouse_storages
+WHERE NOT deleted AND is_duplicate_of IS NULL AND identifier IS NOT NULL AND identifier <> ''
+"""
+
+QUALIFIED_NAMES_SQL = """
+SELECT entity_id, organization_id || '/' || identifier AS qualified_name FROM warehouse_storages
+"""
+
+LIVE_BY_USED_SPACE_SQL = """
+SELECT entity_id, disk_size_used_bytes,
+       row_number() OVER (ORDER BY disk_size_used_bytes DESC NULLS FIRST, entity_id) AS pos
+FROM warehouse_storages WHERE NOT deleted AND is_duplicate_of IS NULL
+"""
+
+TOP_ORGANIZATIONS_SQL = """
+SELECT organization_id, storages, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT organization_id, count(*) AS storages,
+         row_number() OVER (ORDER BY count(*) DESC, organization_id) AS rank
+  FROM warehouse_storages
+  WHERE NOT deleted AND is_duplicate_of IS NULL AND organization_id IS NOT NULL
+  GROUP BY organization_id) WHERE rank <= 10
+"""
+
+WAREHOUSE_WITHOUT_NAN_SQL = """
+SELECT entity_id,
+       CASE WHEN isnan(disk_size_capacity_bytes) THEN NULL ELSE disk_size_capacity_bytes END AS disk_size_capacity_bytes,
+       CASE WHEN isnan(disk_size_used_bytes) THEN NULL ELSE disk_size_used_bytes END AS disk_size_used_bytes
+FROM warehouse_storages
+"""
+
+LIVE_NAME_DUPLICATES_SQL = """
+SELECT organization_id, identifier, count(*) AS n, list_sort(list(entity_id)) AS entity_ids
+FROM warehouse_storages
+WHERE NOT deleted AND is_duplicate_of IS NULL AND organization_id IS NOT NULL AND identifier IS NOT NULL
+GROUP BY organization_id, identifier HAVING count(*) > 1
+"""
+
+LIVE_SUMMARY_SQL = """
+SELECT organization_id, count(*) AS storages, count(DISTINCT identifier) AS names,
+       sum(disk_size_capacity_bytes) AS capacity_bytes, sum(disk_size_used_bytes) AS used_bytes
+FROM warehouse_storages WHERE NOT deleted AND is_duplicate_of IS NULL
+GROUP BY organization_id
+"""
