@@ -57,15 +57,24 @@ def gb_to_bytes(c: Column | str) -> Column:
     return F.when(c.rlike(UNSIGNED_DECIMAL_RE), c.try_cast("double") * F.lit(BYTES_PER_GB))
 
 
+#: Leading or trailing Unicode white space (spaces, tabs, line breaks, no-break spaces, ...).
+EDGE_SPACE_RE = r"^[\p{IsWhite_Space}\x{FEFF}]+|[\p{IsWhite_Space}\x{FEFF}]+$"
+
+
+def strip_space(c: Column | str) -> Column:
+    """The text without leading and trailing Unicode white space (``trim`` removes only spaces)."""
+    return F.regexp_replace(_col(c), EDGE_SPACE_RE, "")
+
+
 def to_double_or_null(c: Column | str) -> Column:
-    """Trimmed numeric text (sign, fraction, exponent allowed) as a double, else NULL."""
-    t = F.trim(_col(c))
+    """Stripped numeric text (sign, fraction, exponent allowed) as a double, else NULL."""
+    t = strip_space(c)
     return F.when(t.rlike(NUMBER_RE), t.try_cast("double"))
 
 
 def to_long_or_null(c: Column | str) -> Column:
-    """Trimmed integer text as a bigint, else NULL (also NULL when out of range)."""
-    t = F.trim(_col(c))
+    """Stripped integer text as a bigint, else NULL (also NULL when out of range)."""
+    t = strip_space(c)
     return F.when(t.rlike(INTEGER_RE), t.try_cast("bigint"))
 
 
@@ -102,9 +111,20 @@ def run_time(as_of: dt.datetime | None = None) -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def ntz_literal(wall: dt.datetime) -> Column:
+    """A zone-less timestamp literal for a wall time, built from text so no zone applies."""
+    return F.lit(wall.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_literal(wall: dt.datetime) -> Column:
+    """A timestamp literal for a UTC wall time (or an aware time)."""
+    aware = wall if wall.tzinfo is not None else wall.replace(tzinfo=dt.timezone.utc)
+    return F.lit(aware)
+
+
 def audit_timestamps(df: DataFrame, cols: list[str], as_of: dt.datetime | None = None) -> DataFrame:
     """Set ``cols`` to one zone-less run time, the same for every row and partition."""
-    stamp = F.lit(run_time(as_of)).cast("timestamp_ntz")
+    stamp = ntz_literal(run_time(as_of))
     return df.select(*[stamp.alias(c) if c in cols else F.col(c) for c in df.columns])
 
 

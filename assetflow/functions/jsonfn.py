@@ -7,13 +7,21 @@ absent key. Numbers read as text come out in Spark's normal form (``1.50`` as ``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from assetflow.functions.columns import SIGNED_DECIMAL_RE
 
 
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def allow_duplicate_keys(spark: SparkSession) -> None:
+    """Let variant parsing accept repeated keys (last one wins), as ``from_json`` does."""
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -1,9 +1,10 @@
 """Distributed positions and key assignment.
 
 A global ``row_number()`` window runs on a single task, and ``monotonically_increasing_id``
-depends on the partitioning. Instead the rows are range-partitioned on the order key,
-sorted within partitions and checkpointed; each partition is counted, and a partition's
-rows are numbered from the sum of the counts of the partitions before it. Only the
+depends on the partitioning. Instead the rows are range-partitioned on the order key and
+sorted within partitions; each row records its partition and its index there, and the
+result is materialised. Each partition is counted, and a partition's rows are numbered
+from the sum of the counts of the partitions before it. Only the
 per-partition counts (one row per partition) are broadcast. The result is the rank of
 each row in the total order, so it does not depend on how the input was partitioned.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from assetflow.session import checkpoint_dir
+from assetflow.session import checkpoint_dir, materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
@@ -38,11 +39,14 @@ def with_positions(
     checkpoint_dir(df.sparkSession)
     cols = df.columns
     ordered = df.repartitionByRange(_num_partitions(df), *order).sortWithinPartitions(*order)
-    tagged = ordered.select(
-        *cols,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
+    tagged = materialize(
+        ordered.select(
+            *cols,
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mid"),
+        ),
+        "ranked",
+    )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total over partitions is small by construction.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,14 +18,16 @@ from assetflow.functions.columns import (
     to_long_or_null,
 )
 from assetflow.functions.enums import STORAGE_DOMAINS, domain_table, enum_ordinal, enum_retire_label
-from assetflow.functions.jsonfn import is_json_object, json_fields_as_text, json_get
+from assetflow.functions.jsonfn import allow_duplicate_keys, is_json_object, json_fields_as_text, json_get
 from assetflow.functions.storage_doc import RECORD_COLUMNS, with_typed_fields
 from assetflow.operators.ids import assign_ids, max_key
+from assetflow.session import new_output_dir
 from assetflow.sources.tables import read_table
 
 
 def distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(seq, doc)`` once per seq."""
+    allow_duplicate_keys(spark)
     # Copies agree in every column, so a hash distinct keeps one row per seq.
     return read_table(spark, data_dir, "storage_records").select("seq", "doc").distinct()
 
@@ -114,12 +116,12 @@ def retire_storage_type(
 ) -> DataFrame:
     """Retire ``label`` from the storage_type domain and list the documents still using it.
 
-    The shrunken domain table is written to ``domain_out`` when given.
+    The shrunken domain table is written to ``domain_out`` (by default a new output folder).
     """
     domains = domain_table(spark, {"storage_type": STORAGE_TYPE_WITH_TAPE})
     remaining = enum_retire_label(domains, "storage_type", label)
-    if domain_out:
-        remaining.write.mode("errorifexists").parquet(domain_out)
+    target = domain_out or f"{new_output_dir(spark, 'storage_type_domain')}/domain"
+    remaining.write.mode("errorifexists").parquet(target)
     return (
         _objects(spark, data_dir, ["storage_type"])
         .where(F.col("storage_type") == F.lit(label))

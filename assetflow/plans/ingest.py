@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetflow.functions.columns import gb_to_bytes, run_time
+from assetflow.functions.columns import gb_to_bytes, ntz_literal, run_time, utc_literal
 from assetflow.functions.storage_doc import (
     MSG_ALREADY_PRESENT,
     local_failure,
@@ -28,7 +28,7 @@ from assetflow.functions.storage_doc import (
     usage_values,
 )
 from assetflow.operators.ids import max_key, with_positions
-from assetflow.session import checkpoint_dir, new_output_dir
+from assetflow.session import checkpoint_dir, materialize, new_output_dir
 from assetflow.sources.tables import read_table
 
 STORAGE_TABLES = [
@@ -79,7 +79,7 @@ def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
     before, after = local_failure(c)
     # Materialised once: it feeds both the per-name aggregate and the join back, and a
     # filter on it would otherwise be pushed into the parse and re-parse the document.
-    staged = parsed.select("*", before.alias("_pre"), after.alias("_post")).checkpoint()
+    staged = materialize(parsed.select("*", before.alias("_pre"), after.alias("_post")), "records")
     valid = F.col("_pre").isNull() & F.col("_post").isNull()
     exempt = F.col("identifier") == F.col("_excluded")
     claims = staged.where(F.col("_pre").isNull()).select(
@@ -146,13 +146,13 @@ def number_accepted(decided: DataFrame, entity_base: int, capture_base: int) ->
 def fan_out(accepted: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
     """The five normalised tables of accepted, numbered documents."""
     # The run time is a UTC wall time: zone-less columns take it as is, zoned ones as UTC.
-    wall = F.lit(as_of).cast("timestamp_ntz")
-    instant = F.lit(as_of.replace(tzinfo=dt.timezone.utc))
+    wall = ntz_literal(as_of)
+    instant = utc_literal(as_of)
     c = {name: F.col(name) for name in accepted.columns}
     return {
         "captures": accepted.select(
             "capture_id", "organization_id",
-            instant.cast("timestamp").alias("capture_time"),
+            instant.alias("capture_time"),
             F.lit(CAPTURE_SOURCE).alias("capture_source"),
             F.lit(CAPTURE_SOURCE).alias("capture_comments"),
         ),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetflow.session import checkpoint_dir
+from assetflow.session import checkpoint_dir, materialize
 from assetflow.sources.tables import read_table
 
 
@@ -28,10 +28,10 @@ def distinct_edges(links: DataFrame) -> DataFrame:
 def ancestors(edges: DataFrame) -> DataFrame:
     """All (entity_id, ancestor_id, depth) pairs reachable through ``edges`` (entity_id -> parent_id)."""
     checkpoint_dir(edges.sparkSession)
-    step = edges.select(F.col("entity_id").alias("_via"), F.col("parent_id").alias("_next")).checkpoint()
-    frontier = edges.select(
-        "entity_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")
-    ).checkpoint()
+    step = materialize(edges.select(F.col("entity_id").alias("_via"), F.col("parent_id").alias("_next")), "edges")
+    frontier = materialize(
+        edges.select("entity_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")), "closure"
+    )
     found = [frontier]
     seen = frontier.select("entity_id", "ancestor_id")
     depth = 1
@@ -43,9 +43,9 @@ def ancestors(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         fresh = reached.join(seen, ["entity_id", "ancestor_id"], "left_anti")
-        frontier = fresh.select("entity_id", "ancestor_id", F.lit(depth).alias("depth")).checkpoint()
+        frontier = materialize(fresh.select("entity_id", "ancestor_id", F.lit(depth).alias("depth")), "closure")
         found.append(frontier)
-        seen = seen.unionByName(frontier.select("entity_id", "ancestor_id")).checkpoint()
+        seen = materialize(seen.unionByName(frontier.select("entity_id", "ancestor_id")), "seen")
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

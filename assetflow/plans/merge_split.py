@@ -32,7 +32,7 @@ from assetflow.functions.storage_doc import MSG_ALREADY_PRESENT, local_failure,
 from assetflow.operators.ids import max_key, with_positions
 from assetflow.plans.ingest import fan_out, live_keys, write_outputs
 from assetflow.plans.requests import allow_duplicate_keys, child_field, repeated_values
-from assetflow.session import checkpoint_dir, new_output_dir
+from assetflow.session import checkpoint_dir, materialize, new_output_dir
 from assetflow.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["request_id", "status", "description", "identifier", "child_error", "entity_ids"]
@@ -107,7 +107,8 @@ def _decide_rounds(candidates: DataFrame, checks: DataFrame, produces: DataFrame
     ).select(
         "request_id", "_ord",
         F.when(F.col("_b"), F.lit(REJECTED)).otherwise(F.lit(UNDECIDED)).alias("st"),
-    ).checkpoint()
+    )
+    state = materialize(state, "requests-state")
     while not state.where(F.col("st") == UNDECIDED).isEmpty():
         pending = state.where(F.col("st") != REJECTED)
         per_name = (
@@ -130,7 +131,8 @@ def _decide_rounds(candidates: DataFrame, checks: DataFrame, produces: DataFrame
             .when(~F.coalesce(F.col("_waiting"), F.lit(False)), F.lit(ACCEPTED))
             .otherwise(F.lit(UNDECIDED))
             .alias("st"),
-        ).checkpoint()
+        )
+        state = materialize(state, "requests-state")
     return state
 
 
@@ -142,8 +144,8 @@ def decide(requests: DataFrame, taken: DataFrame, order: list[str]) -> tuple[Dat
     and every child of requests passing rules 1-6 with ``accepted``.
     """
     checkpoint_dir(requests.sparkSession)
-    judged = judge_shape(requests, order).checkpoint()
-    children = explode_children(judged).checkpoint()
+    judged = materialize(judge_shape(requests, order), "requests")
+    children = materialize(explode_children(judged), "children")
     live = taken.select(*KEY).distinct()
 
     not_exempt = F.col("identifier") != F.col("_excluded")

@@ -11,18 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.functions.columns import array_length, concat_skip_nulls
-from assetflow.functions.jsonfn import json_array_elements, json_array_length, variant_is_object, variant_text
+from assetflow.functions.jsonfn import (
+    allow_duplicate_keys,
+    json_array_elements,
+    json_array_length,
+    variant_is_object,
+    variant_text,
+)
 from assetflow.operators.relational import anti_join
 from assetflow.sources.tables import read_table
 
-DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
-
-
-def allow_duplicate_keys(spark: SparkSession) -> None:
-    """Let variant parsing accept repeated keys (last one wins), as ``from_json`` does."""
-    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
-
-
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     allow_duplicate_keys(spark)
     return read_table(spark, data_dir, "storage_requests")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from assetflow.functions.jsonfn import json_build_object
 from assetflow.operators.ids import max_key, with_positions
 from assetflow.operators.relational import delete_where, filter_like, update_where
+from assetflow.session import materialize
 
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name"]
 
@@ -197,7 +198,7 @@ def revenue_view(spark: SparkSession, customers: DataFrame, purchases: DataFrame
     spent.createOrReplaceTempView(view)
     rows = spark.table(view).orderBy(F.col("`Money Spent`").desc(), "id")
     # Materialise into the checkpoint folder before the view goes away.
-    rows = rows.checkpoint()
+    rows = materialize(rows, "money-spent")
     spark.catalog.dropTempView(view)
     return rows
 

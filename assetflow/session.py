@@ -1,9 +1,9 @@
 """Session settings and shared folders.
 
-Jobs never pick machine-local folders on a cluster: lineage is cut with ``checkpoint()``
-into the folder the cluster names in ``spark.checkpoint.dir``, and job outputs go under an
-output root that the caller passes in (or, by default, a fresh folder under that same
-shared checkpoint folder).
+Jobs never pick machine-local folders on a cluster: lineage is cut by writing a table
+into the folder the cluster names in ``spark.checkpoint.dir`` and reading it back, and
+job outputs go under an output root that the caller passes in (or, by default, a fresh
+folder under that same shared checkpoint folder).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the jobs are designed for: adaptive execution (coalescing small
 #: shuffle partitions, splitting skewed join partitions) and ANSI SQL semantics.
@@ -67,3 +67,17 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused output folder for one run of ``job``."""
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the copy is columnar and compressed,
+    later steps read only the columns they use, and the planner sees its real size when
+    it chooses join strategies. A lost executor costs nothing: the files are on shared
+    storage. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/assetflow-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
