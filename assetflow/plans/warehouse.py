@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assetflow.functions.columns import concat_strict, nan_to_null
 from assetflow.operators.ids import with_positions
+from assetflow.operators.quantiles import approx_median
 from assetflow.operators.relational import top_k
 from assetflow.plans.ingest import live_rows
 from assetflow.sources.tables import read_table
@@ -93,20 +94,25 @@ def live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per organization at scale: exact live count, approximate distinct names (HyperLogLog++,
-    1% standard error) and approximate median capacity (rank error at most 0.01%).
-
-    Both sketches aggregate partially on every task, so an organization holding a large
-    share of the rows costs one small sketch per task, not one large group.
+    """Per organization at scale: exact live count, approximate distinct names and an
+    approximate median capacity, all independent of row order.
+
+    Distinct names use HyperLogLog++ at 1% standard error; its registers merge by maximum,
+    so the sketch does not depend on row order. The median is a capacity whose rank is
+    within 1% of the row count of the median rank (:func:`approx_median`). Every step
+    aggregates partially on each task, so an organization holding a large share of the
+    rows costs one small sketch or histogram per task, not one large group.
     """
-    return (
-        live_rows(_warehouse(spark, data_dir))
-        .groupBy("organization_id")
-        .agg(
-            F.count(F.lit(1)).alias("storages"),
-            F.approx_count_distinct("identifier", rsd=0.01).alias("names"),
-            F.percentile_approx("disk_size_capacity_bytes", 0.5, 10000).alias("median_capacity_bytes"),
-        )
+    live = live_rows(_warehouse(spark, data_dir)).select(
+        "organization_id", "identifier", "disk_size_capacity_bytes"
+    )
+    counts = live.groupBy("organization_id").agg(
+        F.count(F.lit(1)).alias("storages"),
+        F.approx_count_distinct("identifier", rsd=0.01).alias("names"),
+    )
+    medians = approx_median(live, "organization_id", "disk_size_capacity_bytes", 0.01, name="median_capacity_bytes")
+    return counts.join(medians, counts["organization_id"].eqNullSafe(medians["organization_id"])).select(
+        counts["organization_id"], "storages", "names", "median_capacity_bytes"
     )
 
 

@@ -1,12 +1,14 @@
 """Laws of the building blocks, on small made-up rows."""
 
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from assetflow.functions.columns import epoch_ms, from_epoch_ms, gb_to_bytes
 from assetflow.operators.ids import assign_ids, with_positions
+from assetflow.operators.quantiles import approx_median
 from assetflow.plans.lineage import ancestors, distinct_edges
 from assetflow.plans.requests import repeated_values
 
@@ -82,3 +84,37 @@ def test_json_documents_made_up_for_the_test(spark):
     docs = [json.dumps({"organization_id": "P1"}), '{"organization_id": null}', '{"x": 1}', '{"organization_id": 12.5}']
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
     assert [r.j for r in df.select(json_get("doc", "organization_id").alias("j")).collect()] == ['"P1"', "null", None, "12.5"]
+
+
+def _rank_ok(values, got, tol_frac=0.01):
+    vals = sorted(values, key=lambda x: (math.isnan(x), x))
+    n = len(vals)
+    r = (n + 1) // 2
+    tol = max(1, math.floor(n * tol_frac))
+    ranks = [i + 1 for i, x in enumerate(vals) if (x == got) or (math.isnan(x) and math.isnan(got))]
+    return any(abs(k - r) <= tol for k in ranks)
+
+
+def test_approx_median_rank_bound_and_order_independence(spark):
+    import random
+
+    rng = random.Random(7)
+    groups = {
+        "wide": [rng.lognormvariate(20, 3) for _ in range(3000)],
+        "ties": [5.0] * 500 + [7.0] * 501,
+        "inf": [float("inf")] * 10 + [1.0, 2.0],
+        "nan": [float("nan")] * 5 + [3.0],
+        None: [rng.uniform(-1e300, 1e300) for _ in range(200)],
+        "one": [42.0],
+    }
+    rows = [(k, v) for k, vs in groups.items() for v in vs] + [("empty", None)]
+    a = spark.createDataFrame(rows, "k string, v double")
+    b = spark.createDataFrame(list(reversed(rows)), "k string, v double").repartition(5)
+    got_a = {r.k: r.median for r in approx_median(a, "k", "v").collect()}
+    got_b = {r.k: r.median for r in approx_median(b, "k", "v").collect()}
+    assert set(got_a) == set(groups) | {"empty"}
+    assert got_a["empty"] is None
+    for k, vs in groups.items():
+        assert _rank_ok(vs, got_a[k]), k
+        same = got_a[k] == got_b[k] or (math.isnan(got_a[k]) and math.isnan(got_b[k]))
+        assert same, k
