@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from assetflow.session import configure  # noqa: E402
+from assetflow.session import configure
 
 
 @pytest.fixture(scope="session")

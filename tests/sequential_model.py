@@ -105,6 +105,10 @@ def _elements(child_array):
     return v if isinstance(v, list) else None
 
 
+def fail(desc, ident=None, err=None):
+    return ("Failed", desc, ident, err, None)
+
+
 def merge_split(requests, live, start_id):
     """requests: (request_id, action, parent_ids, child_array, excluded) in order.
 
@@ -118,7 +122,6 @@ def merge_split(requests, live, start_id):
         excluded = excluded if excluded is not None else ""
         elems = _elements(child_array)
         n_par = len(parents) if parents is not None else 0
-        fail = lambda desc, ident=None, err=None: ("Failed", desc, ident, err, None)
         if a not in ("merge", "split"):
             out[rid] = fail(f"{a} not allowed")
             continue
