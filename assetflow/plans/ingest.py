@@ -9,8 +9,10 @@ it. One grouped aggregate over the name (partial aggregation before the shuffle,
 hot name costs one row per map task) and one join back give every verdict; skewed join
 partitions are split by adaptive execution.
 
-Ids come from one distributed ranking of all decided records with accepted ones first,
-materialised once, so the outcome and the five tables all see the same ids.
+Documents are parsed once where they are read and materialised; every decision then
+runs on narrow rows (seq, order key, name, rule messages). Ids come from one distributed
+ranking of the narrow verdicts with accepted ones first, and whole documents move once,
+in the join that attaches ids to accepted records for the five output tables.
 """
 
 from __future__ import annotations
@@ -54,32 +56,35 @@ def live_keys(warehouse: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame, order: list[str]) -> DataFrame:
-    """One typed row per distinct ``seq`` with the ingest order key ``_ord``.
+    """Every record row typed, with its record-local rule messages, materialised once.
 
-    Rows equal in ``seq`` are copies, so one of them stands for all.
+    Parsing happens where the rows are read (no shuffle); the result keeps the copies of
+    a submission, which the narrow decision step below collapses. ``_pre`` holds the first
+    failing rule among 0-2 and ``_post`` among 4-5.
     """
-    extra = [c for c in order if c != "seq"]
-    # Copies agree in every column, so a hash distinct over all of them keeps one per seq.
-    distinct = records.select("seq", "doc", "excluded_name", *extra).distinct()
-    keyed = distinct.select(
+    keyed = records.select(
         "seq",
         "doc",
         F.struct(*[F.col(c) for c in order]).alias("_ord"),
         F.coalesce(F.col("excluded_name"), F.lit("")).alias("_excluded"),
     )
-    return with_typed_fields(keyed, F.col("doc"), ["seq", "_ord", "_excluded"])
+    typed = with_typed_fields(keyed, F.col("doc"), ["seq", "_ord", "_excluded"])
+    before, after = local_failure({name: F.col(name) for name in typed.columns})
+    # Materialised: a filter on these columns would otherwise be pushed into the parse.
+    return materialize(typed.select("*", before.alias("_pre"), after.alias("_post")), "records")
+
+
+#: The columns the verdicts need; decisions run on these alone, never on whole documents.
+NARROW = ["seq", "_ord", "_excluded", "organization_id", "identifier", "_pre", "_post"]
 
 
 def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
-    """Add ``status`` and ``description`` to parsed documents, judged in ``_ord`` order.
+    """``(seq, _ord, status, description)`` per distinct seq, judged in ``_ord`` order.
 
     ``live`` holds the names that block non-exempt documents from the start.
     """
-    c = {name: F.col(name) for name in parsed.columns}
-    before, after = local_failure(c)
-    # Materialised once: it feeds both the per-name aggregate and the join back, and a
-    # filter on it would otherwise be pushed into the parse and re-parse the document.
-    staged = materialize(parsed.select("*", before.alias("_pre"), after.alias("_post")), "records")
+    # Copies agree in every column, so a hash distinct of the narrow rows keeps one per seq.
+    staged = parsed.select(*NARROW).distinct()
     valid = F.col("_pre").isNull() & F.col("_post").isNull()
     exempt = F.col("identifier") == F.col("_excluded")
     claims = staged.where(F.col("_pre").isNull()).select(
@@ -119,12 +124,7 @@ def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
         F.col("_pre"), F.when(name_taken, F.lit(MSG_ALREADY_PRESENT)), F.col("_post")
     )
     status = F.when(description.isNull(), F.lit("Success")).otherwise(F.lit("Failed"))
-    return joined.select(
-        *[F.col(name) for name in parsed.columns if name != "description"],
-        F.col("description").alias("doc_description"),
-        status.alias("status"),
-        description.alias("description"),
-    )
+    return joined.select("seq", "_ord", status.alias("status"), description.alias("description"))
 
 
 def number_accepted(decided: DataFrame, entity_base: int, capture_base: int) -> DataFrame:
@@ -143,6 +143,17 @@ def number_accepted(decided: DataFrame, entity_base: int, capture_base: int) ->
     )
 
 
+def accepted_documents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The typed documents of accepted records with their ids, one row per seq.
+
+    The only step that moves whole documents: one join on seq, after which the copies of
+    a submission sit together and collapse without another shuffle.
+    """
+    ids = numbered.where(F.col("status") == F.lit("Success")).select("seq", "entity_id", "capture_id")
+    wide = parsed.drop("_ord", "_excluded", "_pre", "_post").withColumnRenamed("description", "doc_description")
+    return materialize(wide.join(ids, "seq").dropDuplicates(["seq"]), "accepted")
+
+
 def fan_out(accepted: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
     """The five normalised tables of accepted, numbered documents."""
     # The run time is a UTC wall time: zone-less columns take it as is, zoned ones as UTC.
@@ -208,10 +219,8 @@ def ingest_tables(
     checkpoint_dir(records.sparkSession)
     stamp = run_time(as_of)
     parsed = parse_records(records, list(order))
-    decided = decide(parsed, taken)
-    numbered = number_accepted(decided, entity_base, capture_base)
-    accepted = numbered.where(F.col("status") == "Success")
-    outputs = fan_out(accepted, stamp)
+    numbered = number_accepted(decide(parsed, taken), entity_base, capture_base)
+    outputs = fan_out(accepted_documents(parsed, numbered), stamp)
     outputs["outcomes"] = numbered.select(*OUTCOME_COLUMNS)
     return outputs
 
