@@ -58,7 +58,7 @@ def gb_to_bytes(c: Column | str) -> Column:
 
 
 #: Leading or trailing Unicode white space (spaces, tabs, line breaks, no-break spaces, ...).
-EDGE_SPACE_RE = r"^[\p{IsWhite_Space}\x{FEFF}]+|[\p{IsWhite_Space}\x{FEFF}]+$"
+EDGE_SPACE_RE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
 def strip_space(c: Column | str) -> Column:
