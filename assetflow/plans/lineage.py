@@ -25,6 +25,13 @@ def distinct_edges(links: DataFrame) -> DataFrame:
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def ancestors(edges: DataFrame) -> DataFrame:
     """All (entity_id, ancestor_id, depth) pairs reachable through ``edges`` (entity_id -> parent_id)."""
     checkpoint_dir(edges.sparkSession)
@@ -33,7 +40,6 @@ def ancestors(edges: DataFrame) -> DataFrame:
         edges.select("entity_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")), "closure"
     )
     found = [frontier]
-    seen = frontier.select("entity_id", "ancestor_id")
     depth = 1
     while not frontier.isEmpty():
         depth += 1
@@ -42,14 +48,12 @@ def ancestors(edges: DataFrame) -> DataFrame:
             .select("entity_id", F.col("_next").alias("ancestor_id"))
             .distinct()
         )
+        # Pairs found so far are the union of the rounds' tables; nothing is rewritten.
+        seen = _union([f.select("entity_id", "ancestor_id") for f in found])
         fresh = reached.join(seen, ["entity_id", "ancestor_id"], "left_anti")
         frontier = materialize(fresh.select("entity_id", "ancestor_id", F.lit(depth).alias("depth")), "closure")
         found.append(frontier)
-        seen = materialize(seen.unionByName(frontier.select("entity_id", "ancestor_id")), "seen")
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select("entity_id", "ancestor_id", F.col("depth").cast("int"))
+    return _union(found).select("entity_id", "ancestor_id", F.col("depth").cast("int"))
 
 
 def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,44 +96,63 @@ def explode_children(judged: DataFrame) -> DataFrame:
     return typed.select("*", before.alias("_pre"), after.alias("_post"))
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _decide_rounds(candidates: DataFrame, checks: DataFrame, produces: DataFrame, live: DataFrame) -> DataFrame:
-    """Accepted / rejected state of candidate requests ``(request_id, _ord)``.
+    """Accepted / rejected state ``(request_id, _ord, st)`` of candidate requests.
 
     ``checks`` and ``produces`` hold ``(request_id, _ord, organization_id, identifier)``.
+    Each round works on the undecided requests and the names they check only; decided
+    requests are kept in append-only parts, so late rounds over a few contested names
+    cost little however large the batch.
     """
     blocked = checks.join(live, KEY, "left_semi").select("request_id").distinct()
-    state = candidates.join(
+    first = candidates.join(
         blocked.select("request_id", F.lit(True).alias("_b")), "request_id", "left"
     ).select(
         "request_id", "_ord",
         F.when(F.col("_b"), F.lit(REJECTED)).otherwise(F.lit(UNDECIDED)).alias("st"),
     )
-    state = materialize(state, "requests-state")
-    while not state.where(F.col("st") == UNDECIDED).isEmpty():
-        pending = state.where(F.col("st") != REJECTED)
-        per_name = (
-            produces.join(pending.select("request_id", "st"), "request_id")
-            .groupBy(*KEY)
-            .agg(
-                F.min(F.when(F.col("st") == ACCEPTED, F.col("_ord"))).alias("_a"),
-                F.min(F.when(F.col("st") == UNDECIDED, F.col("_ord"))).alias("_u"),
+    first = materialize(first, "requests-state")
+    decided = [first.where(F.col("st") != UNDECIDED)]
+    accepted: list[DataFrame] = []
+    undecided = first.where(F.col("st") == UNDECIDED).select("request_id", "_ord")
+    while not undecided.isEmpty():
+        open_checks = checks.join(undecided.select("request_id"), "request_id", "left_semi")
+        contenders = produces.join(open_checks.select(*KEY).distinct(), KEY, "left_semi")
+        status = contenders.join(undecided.select("request_id", F.lit(UNDECIDED).alias("_u")), "request_id", "left")
+        if accepted:
+            status = status.join(
+                _union(accepted).select("request_id", F.lit(ACCEPTED).alias("_a")), "request_id", "left"
             )
+            st = F.coalesce(F.col("_a"), F.col("_u"))
+        else:
+            st = F.col("_u")
+        per_name = status.groupBy(*KEY).agg(
+            F.min(F.when(st == ACCEPTED, F.col("_ord"))).alias("_amin"),
+            F.min(F.when(st == UNDECIDED, F.col("_ord"))).alias("_umin"),
         )
-        open_checks = checks.join(state.where(F.col("st") == UNDECIDED).select("request_id"), "request_id", "left_semi")
         seen = open_checks.join(per_name, KEY, "left").groupBy("request_id").agg(
-            F.max(F.coalesce(F.col("_a") < F.col("_ord"), F.lit(False))).alias("_blocked"),
-            F.max(F.coalesce(F.col("_u") < F.col("_ord"), F.lit(False))).alias("_waiting"),
+            F.max(F.coalesce(F.col("_amin") < F.col("_ord"), F.lit(False))).alias("_blocked"),
+            F.max(F.coalesce(F.col("_umin") < F.col("_ord"), F.lit(False))).alias("_waiting"),
         )
-        state = state.join(seen, "request_id", "left").select(
+        verdict = undecided.join(seen, "request_id", "left").select(
             "request_id", "_ord",
-            F.when(F.col("st") != UNDECIDED, F.col("st"))
-            .when(F.coalesce(F.col("_blocked"), F.lit(False)), F.lit(REJECTED))
+            F.when(F.coalesce(F.col("_blocked"), F.lit(False)), F.lit(REJECTED))
             .when(~F.coalesce(F.col("_waiting"), F.lit(False)), F.lit(ACCEPTED))
             .otherwise(F.lit(UNDECIDED))
             .alias("st"),
         )
-        state = materialize(state, "requests-state")
-    return state
+        verdict = materialize(verdict, "requests-state")
+        decided.append(verdict.where(F.col("st") != UNDECIDED))
+        accepted.append(verdict.where(F.col("st") == ACCEPTED).select("request_id"))
+        undecided = verdict.where(F.col("st") == UNDECIDED).select("request_id", "_ord")
+    return _union(decided)
 
 
 def decide(requests: DataFrame, taken: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
