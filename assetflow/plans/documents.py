@@ -17,7 +17,14 @@ from assetflow.functions.columns import (
     to_double_or_null,
     to_long_or_null,
 )
-from assetflow.functions.enums import STORAGE_DOMAINS, domain_table, enum_ordinal, enum_retire_label
+from assetflow.functions.enums import (
+    STORAGE_DOMAINS,
+    domain_table,
+    enum_add_label,
+    enum_ordinal,
+    enum_orphans,
+    enum_retire_label,
+)
 from assetflow.functions.jsonfn import allow_duplicate_keys, is_json_object, json_fields_as_text, json_get
 from assetflow.functions.storage_doc import RECORD_COLUMNS, with_typed_fields
 from assetflow.operators.ids import assign_ids, max_key
@@ -129,6 +136,31 @@ def retire_storage_type(
     )
 
 
+def add_storage_type(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = "Tape Backup",
+    domain_out: str | None = None,
+) -> DataFrame:
+    """Append ``label`` to the storage_type domain and list the documents it newly validates.
+
+    The grown domain table is written to ``domain_out`` (by default a new output folder).
+    Returns ``(seq, storage_type, ordinal)`` for every JSON-object document whose
+    storage_type was outside the old domain and is inside the new one.
+    """
+    before = domain_table(spark, {"storage_type": STORAGE_DOMAINS["storage_type"]})
+    after = enum_add_label(before, "storage_type", label)
+    target = domain_out or f"{new_output_dir(spark, 'storage_type_domain')}/domain"
+    after.write.mode("errorifexists").parquet(target)
+    grown = spark.read.parquet(target).where(F.col("domain") == "storage_type")
+    docs = _objects(spark, data_dir, ["storage_type"]).where(F.col("storage_type").isNotNull())
+    # Domains are label lists of a handful of rows, so broadcasting them is bounded.
+    newly = enum_orphans(docs, "storage_type", before, "storage_type")
+    return newly.join(
+        F.broadcast(grown.select(F.col("label").alias("storage_type"), "ordinal")), "storage_type"
+    ).select("seq", "storage_type", "ordinal")
+
+
 def new_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh entity id per distinct record, after the highest warehouse id, in seq order."""
     seqs = read_table(spark, data_dir, "storage_records").select("seq").distinct()

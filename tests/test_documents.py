@@ -125,3 +125,11 @@ def test_new_entity_ids_are_consecutive_in_seq_order(spark, data_root):
     top = max(r["entity_id"] for r in pq.read_table(f"{d}/warehouse_storages.parquet").to_pylist())
     got = {r.seq: r.new_id for r in documents.new_entity_ids(spark, d).collect()}
     assert got == {s: top + i + 1 for i, s in enumerate(seqs)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_added_label_validates_its_documents(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    objs = {s: o for s, o in ((s, _obj(doc)) for s, doc in _docs(data_root, folder).items()) if o is not None}
+    got = {(r.seq, r.storage_type, r.ordinal) for r in documents.add_storage_type(spark, d).collect()}
+    assert got == {(s, "Tape Backup", 4) for s, o in objs.items() if o.get("storage_type") == "Tape Backup"}
