@@ -106,3 +106,26 @@ def test_merge_split_excluded_name_and_odd_children(spark, out_dir):
     assert got[1].status == "Success" and got[2].child_error == "Invalid document"
     edges = spark.read.parquet(f"{out_dir}/storage_relationship").collect()
     assert sorted((e.entity_id, e.parent_id) for e in edges) == [(2, 1), (3, 1)]
+
+
+def test_add_storage_hot_name(spark, out_dir):
+    """A third of the records share one name, with exempt, invalid and late copies."""
+    # Made-up submissions; seq order is call order.
+    rows = []
+    for seq in range(1, 301):
+        if seq % 3 == 0:
+            cap = "n/a" if seq % 9 == 0 else "10"
+            excluded = "hot" if seq % 27 == 0 else ("" if seq % 2 else None)
+            rows.append((seq, _doc("P1", "hot", cap=cap), excluded, None))
+        else:
+            rows.append((seq, _doc("P1" if seq % 2 else "P2", f"n{seq % 40}"), "", None))
+    rows.append((3, _doc("P1", "hot"), "", None))  # an exact copy of seq 3 would differ; keep one per seq
+    rows = list({r[0]: r for r in rows}.values())
+    records = spark.createDataFrame(rows, SCHEMAS["storage_records"])
+    warehouse = spark.createDataFrame(
+        [(5, "P2", "n7", False, None, 9, 1.0, None, None, None, None)], SCHEMAS["warehouse_storages"]
+    )
+    got = {r.seq: (r.status, r.description, r.entity_id) for r in add_storage(records, warehouse, out_dir).collect()}
+    expected = model.ingest(sorted((r[0], r[1], r[2]) for r in rows), {("P2", "n7")}, 5)
+    assert got == expected
+    assert sum(1 for v in got.values() if v[0] == "Success") == len({v[2] for v in got.values() if v[2]})
