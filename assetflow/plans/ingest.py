@@ -78,10 +78,13 @@ def parse_records(records: DataFrame, order: list[str]) -> DataFrame:
 NARROW = ["seq", "_ord", "_excluded", "organization_id", "identifier", "_pre", "_post"]
 
 
-def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
+def decide(parsed: DataFrame, live: DataFrame, restrict_live: bool = False) -> DataFrame:
     """``(seq, _ord, status, description)`` per distinct seq, judged in ``_ord`` order.
 
-    ``live`` holds the names that block non-exempt documents from the start.
+    ``live`` holds the names that block non-exempt documents from the start. With
+    ``restrict_live`` the names are first cut down to those the records claim (a semi
+    join the planner can broadcast when the records are few, as in a stream batch),
+    so a large set of taken names is filtered where it is read instead of aggregated.
     """
     # Copies agree in every column, so a hash distinct of the narrow rows keeps one per seq.
     staged = parsed.select(*NARROW).distinct()
@@ -95,6 +98,8 @@ def decide(parsed: DataFrame, live: DataFrame) -> DataFrame:
         F.when(valid & ~exempt, F.col("_ord")).alias("_nv"),
     )
     ord_type = parsed.schema["_ord"].dataType
+    if restrict_live:
+        live = live.join(claims.select("organization_id", "identifier").distinct(), ["organization_id", "identifier"], "left_semi")
     blockers = live.select(
         "organization_id",
         "identifier",
@@ -210,6 +215,7 @@ def ingest_tables(
     capture_base: int,
     as_of: dt.datetime | None = None,
     order: tuple[str, ...] = ("seq",),
+    restrict_live: bool = False,
 ) -> dict[str, DataFrame]:
     """Outcomes and the five storage tables of a batch of records judged against ``taken``.
 
@@ -219,7 +225,7 @@ def ingest_tables(
     checkpoint_dir(records.sparkSession)
     stamp = run_time(as_of)
     parsed = parse_records(records, list(order))
-    numbered = number_accepted(decide(parsed, taken), entity_base, capture_base)
+    numbered = number_accepted(decide(parsed, taken, restrict_live), entity_base, capture_base)
     outputs = fan_out(accepted_documents(parsed, numbered), stamp)
     outputs["outcomes"] = numbered.select(*OUTCOME_COLUMNS)
     return outputs

@@ -165,7 +165,12 @@ def decide(requests: DataFrame, taken: DataFrame, order: list[str]) -> tuple[Dat
     checkpoint_dir(requests.sparkSession)
     judged = materialize(judge_shape(requests, order), "requests")
     children = materialize(explode_children(judged), "children")
-    live = taken.select(*KEY).distinct()
+    # Only names some child could collide with matter; the rest of the taken set is
+    # filtered where it is read.
+    mentioned = children.select(F.col("_first_org").alias("organization_id"), "identifier").unionByName(
+        children.select(*KEY)
+    ).where(F.col("organization_id").isNotNull() & F.col("identifier").isNotNull()).distinct()
+    live = taken.select(*KEY).join(mentioned, KEY, "left_semi").distinct()
 
     not_exempt = F.col("identifier") != F.col("_excluded")
     # Rule 7 compares names in the first child's organization, the document rule in the child's own.

@@ -5,10 +5,11 @@ is handed to ``foreachBatch``, which runs the same set-based judgement as the ba
 on the rows of that batch, in arrival order, against what earlier batches accepted.
 
 State lives in the output tables themselves: each batch writes its outcome and storage
-rows under ``<out>/<table>/batch_id=<n>``. A batch reads the names and the highest ids
-written by the batches before it, so its result does not depend on how the stream was
-cut. Progress is kept in the stream checkpoint; after a stop, the engine replays the
-last uncommitted batch with the same rows and the same ``batch_id``, and rewriting that
+rows under ``<out>/<table>/batch_id=<n>``, plus one progress row with the highest ids so
+far. A batch reads the names accepted by the batches before it, cut down to the names it
+claims, and the progress rows, so its result does not depend on how the stream was cut.
+Progress is kept in the stream checkpoint; after a stop, the engine replays the last
+uncommitted batch with the same rows and the same ``batch_id``, and rewriting that
 batch's folders makes the replay idempotent. Nothing is reprocessed or skipped.
 """
 
@@ -41,11 +42,23 @@ def _earlier(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> Da
     return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)
 
 
-def _write_batch(tables: dict[str, DataFrame], out_dir: str, batch_id: int) -> None:
-    # Outcomes are written last: a batch whose outcomes exist has written everything.
-    names = [n for n in tables if n != "outcomes"] + ["outcomes"]
+def _write_batch(tables: dict[str, DataFrame], out_dir: str, batch_id: int, bases: tuple[int, int]) -> None:
+    """Write a batch's tables, then its progress row, then its outcomes.
+
+    Outcomes come last: a batch whose outcomes exist has written everything. The progress
+    row keeps the highest ids so far, so later batches need not scan earlier entities.
+    """
+    spark = tables["outcomes"].sparkSession
+    names = [n for n in tables if n != "outcomes"]
     for name in names:
         tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}/{BATCH_COL}={batch_id}")
+    entity = spark.read.parquet(f"{out_dir}/entity/{BATCH_COL}={batch_id}")
+    top = entity.agg(
+        F.greatest(F.coalesce(F.max("entity_id"), F.lit(0)), F.lit(bases[0])).alias("entity_max"),
+        F.greatest(F.coalesce(F.max("capture_id"), F.lit(0)), F.lit(bases[1])).alias("capture_max"),
+    )
+    top.write.mode("overwrite").parquet(f"{out_dir}/progress/{BATCH_COL}={batch_id}")
+    tables["outcomes"].write.mode("overwrite").parquet(f"{out_dir}/outcomes/{BATCH_COL}={batch_id}")
 
 
 def _taken_and_bases(spark: SparkSession, warehouse: DataFrame, out_dir: str, batch_id: int) -> tuple[DataFrame, int, int]:
@@ -56,8 +69,13 @@ def _taken_and_bases(spark: SparkSession, warehouse: DataFrame, out_dir: str, ba
     entities = _earlier(spark, out_dir, "entity", batch_id)
     if entities is not None:
         taken = taken.unionByName(entities.select("organization_id", F.col("entity_name").alias("identifier")))
-        entity_base = max(entity_base, max_key(entities, "entity_id"))
-        capture_base = max(capture_base, max_key(entities, "capture_id"))
+    progress = _earlier(spark, out_dir, "progress", batch_id)
+    if progress is not None:
+        # One row per earlier batch.
+        row = progress.agg(F.max("entity_max"), F.max("capture_max")).first()
+        if row[0] is not None:
+            entity_base = max(entity_base, int(row[0]))
+            capture_base = max(capture_base, int(row[1]))
     return taken, entity_base, capture_base
 
 
@@ -98,8 +116,10 @@ def ingest_stream(
         if decided is not None:
             rows = rows.join(decided.select("seq"), "seq", "left_anti")
         taken, entity_base, capture_base = _taken_and_bases(session, warehouse, out_dir, batch_id)
-        tables = ingest_tables(rows, taken, entity_base, capture_base, as_of, order=("received_at", "seq"))
-        _write_batch(tables, out_dir, batch_id)
+        tables = ingest_tables(
+            rows, taken, entity_base, capture_base, as_of, order=("received_at", "seq"), restrict_live=True
+        )
+        _write_batch(tables, out_dir, batch_id, (entity_base, capture_base))
 
     _run(stream, handle, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/outcomes").drop(BATCH_COL)
@@ -135,7 +155,7 @@ def merge_split_stream(
         tables = merge_split_tables(
             rows, taken, entity_base, capture_base, as_of, order=("submitted_at", "request_id")
         )
-        _write_batch(tables, out_dir, batch_id)
+        _write_batch(tables, out_dir, batch_id, (entity_base, capture_base))
 
     _run(stream, handle, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/outcomes").drop(BATCH_COL)
