@@ -4,9 +4,10 @@ The source table is read with ``readStream`` and its declared schema; every micr
 is handed to ``foreachBatch``, which runs the same set-based judgement as the batch job
 on the rows of that batch, in arrival order, against what earlier batches accepted.
 
-State lives in the output tables themselves: each batch writes its outcome and storage
-rows under ``<out>/<table>/batch_id=<n>``, plus one progress row with the highest ids so
-far. A batch reads the names accepted by the batches before it, cut down to the names it
+The warehouse is read once per run: its live names go into a narrow table in the
+checkpoint folder and its highest ids are kept. State of the stream lives in the output
+tables themselves: each batch writes its outcome and storage rows under
+``<out>/<table>/batch_id=<n>``, plus one progress row with the highest ids so far. A batch reads the names accepted by the batches before it, cut down to the names it
 claims, and the progress rows, so its result does not depend on how the stream was cut.
 Progress is kept in the stream checkpoint; after a stop, the engine replays the last
 uncommitted batch with the same rows and the same ``batch_id``, and rewriting that
@@ -26,7 +27,7 @@ from assetflow.operators.ids import max_key
 from assetflow.plans.ingest import ingest_tables, live_keys
 from assetflow.plans.merge_split import merge_split_tables
 from assetflow.plans.requests import allow_duplicate_keys
-from assetflow.session import new_output_dir
+from assetflow.session import materialize, new_output_dir
 from assetflow.sources.schemas import SCHEMAS
 from assetflow.sources.tables import read_table
 
@@ -61,11 +62,22 @@ def _write_batch(tables: dict[str, DataFrame], out_dir: str, batch_id: int, base
     tables["outcomes"].write.mode("overwrite").parquet(f"{out_dir}/outcomes/{BATCH_COL}={batch_id}")
 
 
-def _taken_and_bases(spark: SparkSession, warehouse: DataFrame, out_dir: str, batch_id: int) -> tuple[DataFrame, int, int]:
+def _warehouse_state(warehouse: DataFrame) -> tuple[DataFrame, int, int]:
+    """Live names and highest ids of the warehouse, computed once per stream run.
+
+    The warehouse is a fixed input while the stream runs, so its names are written once
+    as a narrow table in the checkpoint folder and its id maxima are read once, instead
+    of scanning the warehouse again in every micro-batch.
+    """
+    live = materialize(live_keys(warehouse), "live-names")
+    return live, max_key(warehouse, "entity_id"), max_key(warehouse, "capture_id")
+
+
+def _taken_and_bases(
+    spark: SparkSession, start: tuple[DataFrame, int, int], out_dir: str, batch_id: int
+) -> tuple[DataFrame, int, int]:
     """Names taken before a batch and the highest entity and capture ids so far."""
-    taken = live_keys(warehouse)
-    entity_base = max_key(warehouse, "entity_id")
-    capture_base = max_key(warehouse, "capture_id")
+    taken, entity_base, capture_base = start
     entities = _earlier(spark, out_dir, "entity", batch_id)
     if entities is not None:
         taken = taken.unionByName(entities.select("organization_id", F.col("entity_name").alias("identifier")))
@@ -108,6 +120,7 @@ def ingest_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
+    start = _warehouse_state(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -115,7 +128,7 @@ def ingest_stream(
         decided = _earlier(session, out_dir, "outcomes", batch_id)
         if decided is not None:
             rows = rows.join(decided.select("seq"), "seq", "left_anti")
-        taken, entity_base, capture_base = _taken_and_bases(session, warehouse, out_dir, batch_id)
+        taken, entity_base, capture_base = _taken_and_bases(session, start, out_dir, batch_id)
         tables = ingest_tables(
             rows, taken, entity_base, capture_base, as_of, order=("received_at", "seq"), restrict_live=True
         )
@@ -144,6 +157,7 @@ def merge_split_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
+    start = _warehouse_state(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -151,7 +165,7 @@ def merge_split_stream(
         decided = _earlier(session, out_dir, "outcomes", batch_id)
         if decided is not None:
             rows = rows.join(decided.select("request_id"), "request_id", "left_anti")
-        taken, entity_base, capture_base = _taken_and_bases(session, warehouse, out_dir, batch_id)
+        taken, entity_base, capture_base = _taken_and_bases(session, start, out_dir, batch_id)
         tables = merge_split_tables(
             rows, taken, entity_base, capture_base, as_of, order=("submitted_at", "request_id")
         )
