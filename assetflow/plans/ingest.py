@@ -252,6 +252,26 @@ def add_storage(
     return records.sparkSession.read.parquet(f"{out_dir}/outcomes")
 
 
+def validate_records(
+    records: DataFrame, warehouse: DataFrame, order: tuple[str, ...] = ("seq",)
+) -> DataFrame:
+    """Verdicts of an ingest batch without ingesting it: ``(seq, status, description)``.
+
+    The same rules and call order as :func:`add_storage`, so a caller can check a batch
+    before committing it; no ids are drawn and nothing is written.
+    """
+    checkpoint_dir(records.sparkSession)
+    decided = decide(parse_records(records, list(order)), live_keys(warehouse))
+    return decided.select("seq", "status", "description")
+
+
+def storage_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of ingest over the whole ``storage_records`` table of ``data_dir``."""
+    return validate_records(
+        read_table(spark, data_dir, "storage_records"), read_table(spark, data_dir, "warehouse_storages")
+    )
+
+
 def add_storage_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the whole ``storage_records`` table of ``data_dir`` in seq order."""
     out = out_dir or new_output_dir(spark, "add_storage")

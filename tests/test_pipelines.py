@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from assetflow.plans.ingest import add_storage
+from assetflow.plans.ingest import add_storage, validate_records
 from assetflow.plans.merge_split import merge_split
 from assetflow.sources.schemas import SCHEMAS
 from tests import sequential_model as model
@@ -129,3 +129,23 @@ def test_add_storage_hot_name(spark, out_dir):
     expected = model.ingest(sorted((r[0], r[1], r[2]) for r in rows), {("P2", "n7")}, 5)
     assert got == expected
     assert sum(1 for v in got.values() if v[0] == "Success") == len({v[2] for v in got.values() if v[2]})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_validate_records_matches_model(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    records = _rows(f"{d}/storage_records.parquet")
+    warehouse = _rows(f"{d}/warehouse_storages.parquet")
+    first = {}
+    for r in sorted(records, key=lambda r: r["seq"]):
+        first.setdefault(r["seq"], (r["seq"], r["doc"], r["excluded_name"]))
+    expected = model.ingest(list(first.values()), _live(warehouse), max(r["entity_id"] for r in warehouse))
+    got = validate_records(
+        spark.read.schema(SCHEMAS["storage_records"]).parquet(f"{d}/storage_records.parquet"),
+        spark.read.schema(SCHEMAS["warehouse_storages"]).parquet(f"{d}/warehouse_storages.parquet"),
+    )
+    assert got.columns == ["seq", "status", "description"]
+    rows = got.collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        assert (row.status, row.description) == expected[row.seq][:2], row.seq
