@@ -43,6 +43,19 @@ def _earlier(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> Da
     return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)
 
 
+def _undecided(rows: DataFrame, spark: SparkSession, out_dir: str, batch_id: int, key: str) -> DataFrame:
+    """``rows`` whose ``key`` no earlier batch has decided.
+
+    The earlier keys are first cut down to the keys of this batch (a semi join whose
+    small side the planner can broadcast), so a batch does not shuffle the whole history.
+    """
+    decided = _earlier(spark, out_dir, "outcomes", batch_id)
+    if decided is None:
+        return rows
+    seen = decided.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(seen, key, "left_anti")
+
+
 def _write_batch(tables: dict[str, DataFrame], out_dir: str, batch_id: int, bases: tuple[int, int]) -> None:
     """Write a batch's tables, then its progress row, then its outcomes.
 
@@ -124,10 +137,7 @@ def ingest_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.dropDuplicates(["seq"])
-        decided = _earlier(session, out_dir, "outcomes", batch_id)
-        if decided is not None:
-            rows = rows.join(decided.select("seq"), "seq", "left_anti")
+        rows = _undecided(batch.dropDuplicates(["seq"]), session, out_dir, batch_id, "seq")
         taken, entity_base, capture_base = _taken_and_bases(session, start, out_dir, batch_id)
         tables = ingest_tables(
             rows, taken, entity_base, capture_base, as_of, order=("received_at", "seq"), restrict_live=True
@@ -161,10 +171,7 @@ def merge_split_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.dropDuplicates(["request_id"])
-        decided = _earlier(session, out_dir, "outcomes", batch_id)
-        if decided is not None:
-            rows = rows.join(decided.select("request_id"), "request_id", "left_anti")
+        rows = _undecided(batch.dropDuplicates(["request_id"]), session, out_dir, batch_id, "request_id")
         taken, entity_base, capture_base = _taken_and_bases(session, start, out_dir, batch_id)
         tables = merge_split_tables(
             rows, taken, entity_base, capture_base, as_of, order=("submitted_at", "request_id")
