@@ -30,7 +30,7 @@ from assetflow.functions.storage_doc import (
     usage_values,
 )
 from assetflow.operators.ids import max_key, with_positions
-from assetflow.session import checkpoint_dir, materialize, new_output_dir
+from assetflow.session import checkpoint_dir, materialize, new_output_dir, spread
 from assetflow.sources.tables import read_table
 
 STORAGE_TABLES = [
@@ -62,7 +62,7 @@ def parse_records(records: DataFrame, order: list[str]) -> DataFrame:
     a submission, which the narrow decision step below collapses. ``_pre`` holds the first
     failing rule among 0-2 and ``_post`` among 4-5.
     """
-    keyed = records.select(
+    keyed = spread(records).select(
         "seq",
         "doc",
         F.struct(*[F.col(c) for c in order]).alias("_ord"),

@@ -32,7 +32,7 @@ from assetflow.functions.storage_doc import MSG_ALREADY_PRESENT, local_failure,
 from assetflow.operators.ids import max_key, with_positions
 from assetflow.plans.ingest import fan_out, live_keys, write_outputs
 from assetflow.plans.requests import allow_duplicate_keys, child_field, repeated_values
-from assetflow.session import checkpoint_dir, materialize, new_output_dir
+from assetflow.session import checkpoint_dir, materialize, new_output_dir, spread
 from assetflow.sources.tables import read_table
 
 OUTCOME_COLUMNS = ["request_id", "status", "description", "identifier", "child_error", "entity_ids"]
@@ -163,7 +163,7 @@ def decide(requests: DataFrame, taken: DataFrame, order: list[str]) -> tuple[Dat
     and every child of requests passing rules 1-6 with ``accepted``.
     """
     checkpoint_dir(requests.sparkSession)
-    judged = materialize(judge_shape(requests, order), "requests")
+    judged = materialize(judge_shape(spread(requests), order), "requests")
     children = materialize(explode_children(judged), "children")
     # Only names some child could collide with matter; the rest of the taken set is
     # filtered where it is read.

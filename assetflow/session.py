@@ -81,3 +81,17 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/assetflow-steps/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its input comes in fewer parts.
+
+    A source file with one large row group is read by a single task, and heavy per-row
+    work on it (parsing documents) would leave the other cores idle. Such an input is
+    redistributed round-robin first. An input already split into at least as many parts
+    as the cluster has cores is returned as it is, so large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
