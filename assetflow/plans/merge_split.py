@@ -268,11 +268,17 @@ def merge_split_tables(
     capture_base: int,
     as_of: dt.datetime | None = None,
     order: tuple[str, ...] = ("request_id",),
+    pairing: str = "cross",
 ) -> dict[str, DataFrame]:
     """Output tables of a batch of requests judged against the names in ``taken``.
 
-    New entity and capture ids start after ``entity_base`` and ``capture_base``.
+    New entity and capture ids start after ``entity_base`` and ``capture_base``. Lineage
+    edges link every child to every distinct parent (``pairing="cross"``), or the i-th
+    child to the i-th listed parent with the shorter list padded by NULL
+    (``pairing="zip"``, the side-by-side expansion of the two lists).
     """
+    if pairing not in ("cross", "zip"):
+        raise ValueError(f"unknown pairing {pairing!r}")
     allow_duplicate_keys(requests.sparkSession)
     stamp = run_time(as_of)
     outcomes, children = decide(requests, taken, list(order))
@@ -287,10 +293,19 @@ def merge_split_tables(
     ids = accepted_children.groupBy("request_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "entity_id"))), lambda s: s["entity_id"]).alias("entity_ids")
     )
-    parents = outcomes.where("accepted").select("request_id", F.explode(F.array_distinct("parent_ids")).alias("parent_id"))
-    tables["storage_relationship"] = accepted_children.select("request_id", "entity_id").join(
-        parents, "request_id"
-    ).select("entity_id", "parent_id")
+    if pairing == "zip":
+        side_by_side = F.arrays_zip(F.col("entity_ids").alias("entity_id"), F.col("parent_ids").alias("parent_id"))
+        tables["storage_relationship"] = (
+            outcomes.where("accepted").select("request_id", "parent_ids").join(ids, "request_id")
+            .select(F.inline(side_by_side))
+        )
+    else:
+        parents = outcomes.where("accepted").select(
+            "request_id", F.explode(F.array_distinct("parent_ids")).alias("parent_id")
+        )
+        tables["storage_relationship"] = accepted_children.select("request_id", "entity_id").join(
+            parents, "request_id"
+        ).select("entity_id", "parent_id")
     tables["outcomes"] = outcomes.join(ids, "request_id", "left").select(*OUTCOME_COLUMNS)
     return tables
 
@@ -301,16 +316,18 @@ def merge_split(
     out_dir: str,
     as_of: dt.datetime | None = None,
     order: tuple[str, ...] = ("request_id",),
+    pairing: str = "cross",
 ) -> DataFrame:
     """Apply merge and split ``requests`` against ``warehouse``.
 
     Writes, under ``out_dir``, the five storage tables for children of accepted requests,
-    ``storage_relationship`` (every child x every distinct parent of an accepted request)
-    and ``outcomes``, and returns the outcomes.
+    ``storage_relationship`` (by default every child x every distinct parent of an
+    accepted request; see :func:`merge_split_tables` for ``pairing``) and ``outcomes``,
+    and returns the outcomes.
     """
     tables = merge_split_tables(
         requests, live_keys(warehouse), max_key(warehouse, "entity_id"), max_key(warehouse, "capture_id"),
-        as_of, order,
+        as_of, order, pairing,
     )
     write_outputs(tables, out_dir)
     return requests.sparkSession.read.parquet(f"{out_dir}/outcomes")

@@ -149,3 +149,23 @@ def test_validate_records_matches_model(spark, data_root, folder):
     assert len(rows) == len(expected)
     for row in rows:
         assert (row.status, row.description) == expected[row.seq][:2], row.seq
+
+
+def test_merge_split_zip_pairing(spark, out_dir):
+    """Side-by-side edges: the i-th child with the i-th listed parent, NULL-padded."""
+    warehouse = spark.createDataFrame(
+        [(10, "P1", "w", False, None, 4, 1.0, None, None, None, None)], SCHEMAS["warehouse_storages"]
+    )
+    rows = [
+        (1, "merge", [7, 8, 9], json.dumps([json.loads(_doc("P1", "m"))]), "", None),
+        (2, "split", [7], json.dumps([json.loads(_doc("P1", f"s{i}")) for i in range(3)]), "", None),
+        (3, "merge", [5, 5], json.dumps([json.loads(_doc("P1", "r"))]), "", None),
+        (4, "merge", [1, 2], json.dumps([json.loads(_doc("P1", "w"))]), "", None),
+    ]
+    got = {r.request_id: r for r in merge_split(_requests(spark, rows), warehouse, out_dir, pairing="zip").collect()}
+    assert [got[i].entity_ids for i in range(1, 4)] == [[11], [12, 13, 14], [15]] and got[4].status == "Failed"
+    edges = sorted(
+        ((e.entity_id, e.parent_id) for e in spark.read.parquet(f"{out_dir}/storage_relationship").collect()),
+        key=lambda e: (e[0] is None, e[0] or 0, e[1] is None, e[1] or 0),
+    )
+    assert edges == [(11, 7), (12, 7), (13, None), (14, None), (15, 5), (None, 5), (None, 8), (None, 9)]
