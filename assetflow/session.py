@@ -14,12 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the jobs are designed for: adaptive execution (coalescing small
-#: shuffle partitions, splitting skewed join partitions) and ANSI SQL semantics.
+#: shuffle partitions, splitting skewed join partitions), ANSI SQL semantics, and stream
+#: state kept in RocksDB on executor disks (snapshotted to the stream checkpoint) rather
+#: than in the JVM heap, so the set of keys a stream has seen can grow large.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 OUTPUT_ROOT_CONF = "assetflow.output.dir"

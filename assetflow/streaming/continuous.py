@@ -5,13 +5,18 @@ is handed to ``foreachBatch``, which runs the same set-based judgement as the ba
 on the rows of that batch, in arrival order, against what earlier batches accepted.
 
 The warehouse is read once per run: its live names go into a narrow table in the
-checkpoint folder and its highest ids are kept. State of the stream lives in the output
-tables themselves: each batch writes its outcome and storage rows under
-``<out>/<table>/batch_id=<n>``, plus one progress row with the highest ids so far. A batch reads the names accepted by the batches before it, cut down to the names it
+checkpoint folder and its highest ids are kept. What earlier batches accepted lives in
+the output tables themselves: each batch writes its outcome and storage rows under
+``<out>/<table>/batch_id=<n>``, plus one progress row with the highest ids so far. A
+batch reads the names accepted by the batches before it, cut down to the names it
 claims, and the progress rows, so its result does not depend on how the stream was cut.
-Progress is kept in the stream checkpoint; after a stop, the engine replays the last
-uncommitted batch with the same rows and the same ``batch_id``, and rewriting that
-batch's folders makes the replay idempotent. Nothing is reprocessed or skipped.
+
+Repeated keys (copies of a record, a request sent twice) are dropped by the stream
+itself, which keeps the keys seen so far in its state store and looks each new key up
+there. Progress and that state are kept in the stream checkpoint; after a stop, the
+engine replays the last uncommitted batch with the same rows and the same ``batch_id``,
+and rewriting that batch's folders makes the replay idempotent. Nothing is reprocessed
+or skipped.
 """
 
 from __future__ import annotations
@@ -43,19 +48,6 @@ def _earlier(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> Da
     return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)
 
 
-def _undecided(rows: DataFrame, spark: SparkSession, out_dir: str, batch_id: int, key: str) -> DataFrame:
-    """``rows`` whose ``key`` no earlier batch has decided.
-
-    The earlier keys are first cut down to the keys of this batch (a semi join whose
-    small side the planner can broadcast), so a batch does not shuffle the whole history.
-    """
-    decided = _earlier(spark, out_dir, "outcomes", batch_id)
-    if decided is None:
-        return rows
-    seen = decided.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(seen, key, "left_anti")
-
-
 def _write_batch(tables: dict[str, DataFrame], out_dir: str, batch_id: int, bases: tuple[int, int]) -> None:
     """Write a batch's tables, then its progress row, then its outcomes.
 
@@ -132,12 +124,13 @@ def ingest_stream(
     reader = spark.readStream.schema(SCHEMAS["storage_records"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # Copies of a seq are equal rows: the first one seen is kept, by a keyed lookup in the
+    # stream's state store, so a batch never scans the seqs of earlier batches.
+    stream = reader.parquet(source_dir).dropDuplicates(["seq"])
     start = _warehouse_state(warehouse)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = _undecided(batch.dropDuplicates(["seq"]), session, out_dir, batch_id, "seq")
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
         taken, entity_base, capture_base = _taken_and_bases(session, start, out_dir, batch_id)
         tables = ingest_tables(
             rows, taken, entity_base, capture_base, as_of, order=("received_at", "seq"), restrict_live=True
@@ -166,12 +159,11 @@ def merge_split_stream(
     reader = spark.readStream.schema(SCHEMAS["storage_requests"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(source_dir).dropDuplicates(["request_id"])
     start = _warehouse_state(warehouse)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = _undecided(batch.dropDuplicates(["request_id"]), session, out_dir, batch_id, "request_id")
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
         taken, entity_base, capture_base = _taken_and_bases(session, start, out_dir, batch_id)
         tables = merge_split_tables(
             rows, taken, entity_base, capture_base, as_of, order=("submitted_at", "request_id")
