@@ -11,6 +11,7 @@ from assetflow.operators.ids import assign_ids, with_positions
 from assetflow.operators.quantiles import approx_median
 from assetflow.plans.lineage import ancestors, distinct_edges
 from assetflow.plans.requests import repeated_values
+from assetflow.session import spread
 
 
 def test_assign_ids_do_not_depend_on_partitioning(spark):
@@ -118,3 +119,13 @@ def test_approx_median_rank_bound_and_order_independence(spark):
         assert _rank_ok(vs, got_a[k]), k
         same = got_a[k] == got_b[k] or (math.isnan(got_a[k]) and math.isnan(got_b[k]))
         assert same, k
+
+
+def test_spread_only_under_split_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, 1, 1)
+    spread_one = spread(one)
+    assert spread_one.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
+    many = spark.range(0, 1000, 1, cores + 2)
+    assert spread(many) is many
