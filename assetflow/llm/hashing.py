@@ -57,9 +57,7 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     starts, ends = word_bounds(data)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts])
+    return span_hashes(prefix_sums(data), starts, ends)
 
 
 def lowered(text: str | None) -> np.ndarray:
@@ -84,21 +82,20 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     return np.unique(mix(total))
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` reads the hash of any span of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """The hashes of the spans from ``starts`` to ``ends``; equal bytes have equal hashes."""
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+
+
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every ``size``-byte window of ``data``, by doubling the window."""
+    """The hash of every ``size``-byte window of ``data``."""
     if len(data) < size:
         return np.zeros(0, np.uint64)
-    span, hashes = 1, BYTE_VALUES[data]
-    done, result = 0, None
-    while True:
-        if size & span:  # append this span's hashes behind what the result covers so far
-            if result is None:
-                result = hashes
-            else:
-                keep = len(data) - done - span + 1
-                result = result[:keep] * np.uint64(pow(_BASE, span, 1 << 64)) + hashes[done : done + keep]
-            done += span
-        if done == size:
-            return mix(result)
-        hashes = hashes[:-span] * np.uint64(pow(_BASE, span, 1 << 64)) + hashes[span:]
-        span *= 2
+    return span_hashes(prefix_sums(data), slice(0, len(data) - size + 1), slice(size, len(data) + 1))
