@@ -43,7 +43,8 @@ def fingerprint(text: str | None, bins: int = BINS, bits: int = BITS) -> bytes:
         found = filled[tried]
         source[empty[found]] = tried[found]
         empty = empty[~found]
-    lowest = (hashes[edges[source]] & np.uint64((1 << bits) - 1)).astype(np.uint8)
+    # Mixed with the bin's number, a hash that several bins hold agrees by chance in each anew.
+    lowest = (mix(hashes[edges[source]] ^ np.arange(bins, dtype=np.uint64)) & np.uint64((1 << bits) - 1)).astype(np.uint8)
     return np.packbits((lowest[:, None] >> np.arange(bits, dtype=np.uint8)) & 1).tobytes()
 
 
