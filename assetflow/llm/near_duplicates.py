@@ -35,7 +35,7 @@ PERCENT = 75
 
 #: Symbols of the longer signature, of four bits each, that tells candidates apart before
 #: texts are fetched; the index uses the first ``SYMBOLS`` hash functions of it.
-COMPARED = 256
+COMPARED = 512
 WORDS = COMPARED // 16
 
 _FACTORS = mix(np.arange(1, COMPARED + 1, dtype=np.uint64)) | np.uint64(1)
