@@ -7,7 +7,7 @@ absent key. Numbers read as text come out in Spark's normal form (``1.50`` as ``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -26,19 +26,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True for text holding a JSON object (``{}`` included), False otherwise, never NULL."""
-    return F.json_object_keys(_col(c)).isNotNull()
+def _is_one_value(text: Column) -> Column:
+    """True for strict JSON text of a single value.
+
+    The lenient functions stop behind the first value; inside an array, anything that
+    follows it shows. Repeated keys pass only under :func:`allow_duplicate_keys`.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(one & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
-def is_json_array(c: Column | str) -> Column:
-    """True for text holding a JSON array (``[]`` included), False otherwise, never NULL."""
-    return F.json_array_length(_col(c)).isNotNull()
+def is_json_object(c: Column | str) -> Column:
+    """True for text holding a JSON object (``{}`` included), False otherwise, never NULL."""
+    return F.json_object_keys(_col(c)).isNotNull() & _is_one_value(_col(c))
 
 
 def json_array_length(c: Column | str) -> Column:
     """Top-level element count of a JSON array; NULL for NULL, invalid or non-array text."""
-    return F.json_array_length(_col(c))
+    return F.when(_is_one_value(_col(c)), F.json_array_length(_col(c)))
 
 
 def json_get_text(c: Column | str, path: str) -> Column:
@@ -59,15 +64,31 @@ def json_get(c: Column | str, key: str) -> Column:
     )
 
 
-def json_fields_as_text(c: Column | str, fields: list[str]) -> Column:
-    """Parse a JSON object into a struct of the given fields, each read as text.
+#: A key and the bare number behind it.
+_KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?[0-9][0-9.eE+\-]*+)'
 
-    Strings come unquoted, numbers and nested values as JSON text, absent keys and JSON
-    ``null`` as NULL. Other keys are ignored. Non-object input gives all-NULL fields, so
-    pair it with :func:`is_json_object`.
+
+def with_json_fields(df: DataFrame, doc: Column | str, fields: list[str], keep: list[Column | str]) -> DataFrame:
+    """``keep`` and the ``fields`` of a JSON object as text, in a struct ``fields``; ``numbers``
+    tells which of them are JSON numbers in a form that Spark would write differently.
+
+    Strings come unquoted, numbers as they are written, nested values as JSON text, absent
+    keys and JSON ``null`` as NULL. Other keys are ignored. Non-object input gives all-NULL
+    fields, so pair it with :func:`is_json_object`.
+
+    The document is parsed as it is and with its numbers quoted, each once, in a
+    projection of its own: from conditional branches a parse would not be shared.
     """
     schema = StructType([StructField(f, StringType()) for f in fields])
-    return F.from_json(_col(c), schema)
+    quoted = F.regexp_replace(_col(doc), _KEYED_NUMBER, '$1"$2"')
+    parsed = df.select(*keep, F.from_json(_col(doc), schema).alias("_plain"), F.from_json(quoted, schema).alias("_written"))
+    plain, written = F.col("_plain"), F.col("_written")
+    nested = lambda f: F.coalesce(plain[f].rlike(r"^[\[{]"), F.lit(False))
+    return parsed.select(
+        *[k if isinstance(k, str) else F.col(parsed.columns[i]) for i, k in enumerate(keep)],
+        F.struct(*[F.when(nested(f), plain[f]).otherwise(written[f]).alias(f) for f in fields]).alias("fields"),
+        F.struct(*[F.coalesce(~nested(f) & (plain[f] != written[f]), F.lit(False)).alias(f) for f in fields]).alias("numbers"),
+    )
 
 
 def json_array_elements(c: Column | str) -> Column:
@@ -77,7 +98,7 @@ def json_array_elements(c: Column | str) -> Column:
     """
     text = _col(c)
     return F.when(
-        F.json_array_length(text).isNotNull(),
+        json_array_length(text).isNotNull(),
         F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"),
     )
 
@@ -92,11 +113,6 @@ def variant_text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 
 
-def json_array_texts(c: Column | str) -> Column:
-    """The elements of a JSON array as JSON texts (strings keep their quotes)."""
-    return F.transform(json_array_elements(c), lambda v: F.to_json(v))
-
-
 def json_build_object(*pairs: tuple[str, Column]) -> Column:
     """A JSON object from (key, value) pairs, writing NULL values as JSON ``null``."""
     return F.to_json(
@@ -105,6 +121,7 @@ def json_build_object(*pairs: tuple[str, Column]) -> Column:
     )
 
 
-def metric_decimal(text: Column) -> Column:
-    """Signed decimal text to ``decimal(38,9)``, rounding half up; NULL when not typeable."""
-    return F.when(text.rlike(SIGNED_DECIMAL_RE), text.try_cast("decimal(38,9)"))
+def metric_decimal(text: Column, is_number: Column) -> Column:
+    """A JSON number, or signed decimal text, to ``decimal(38,9)``, rounding half up; NULL
+    when not typeable."""
+    return F.when(is_number | text.rlike(SIGNED_DECIMAL_RE), text.try_cast("decimal(38,9)"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assetflow.functions.columns import UNSIGNED_DECIMAL_RE
 from assetflow.functions.enums import STORAGE_DOMAINS, enum_value
-from assetflow.functions.jsonfn import is_json_object, json_fields_as_text, metric_decimal
+from assetflow.functions.jsonfn import allow_duplicate_keys, is_json_object, metric_decimal, with_json_fields
 
 #: Text fields of the document.
 TEXT_FIELDS = [
@@ -50,14 +50,10 @@ def with_typed_fields(df: DataFrame, doc: Column, keep: list[str]) -> DataFrame:
     ``doc_ok`` is true when the text is a JSON object. Enum fields keep only labels of
     their domain, metrics become decimal(38,9); ``invalid_fields`` lists, sorted, the
     enum and metric fields that are present but not typeable.
-
-    The document is parsed once, in a projection of its own: referenced from conditional
-    branches, a parse would not be shared between the fields and would run per field.
     """
-    parsed = df.select(
-        *keep, is_json_object(doc).alias("doc_ok"), json_fields_as_text(doc, DOC_FIELDS).alias("_raw")
-    )
-    raw, ok = F.col("_raw"), F.col("doc_ok")
+    allow_duplicate_keys(df.sparkSession)
+    parsed = with_json_fields(df, doc, DOC_FIELDS, [*keep, is_json_object(doc).alias("doc_ok")])
+    raw, ok, number = F.col("fields"), F.col("doc_ok"), F.col("numbers")
     typed = {}
     bad = {}
     for f in TEXT_FIELDS:
@@ -67,7 +63,7 @@ def with_typed_fields(df: DataFrame, doc: Column, keep: list[str]) -> DataFrame:
         typed[f] = F.when(ok, v)
         bad[f] = raw[f].isNotNull() & v.isNull()
     for f in METRIC_FIELDS:
-        v = metric_decimal(raw[f])
+        v = metric_decimal(raw[f], number[f])
         typed[f] = F.when(ok, v)
         bad[f] = raw[f].isNotNull() & v.isNull()
     invalid = F.filter(

@@ -25,40 +25,36 @@ from assetflow.functions.enums import (
     enum_orphans,
     enum_retire_label,
 )
-from assetflow.functions.jsonfn import allow_duplicate_keys, is_json_object, json_fields_as_text, json_get
+from assetflow.functions.jsonfn import allow_duplicate_keys, is_json_object, json_get, with_json_fields
 from assetflow.functions.storage_doc import RECORD_COLUMNS, with_typed_fields
 from assetflow.operators.ids import assign_ids, max_key
 from assetflow.session import new_output_dir
 from assetflow.sources.tables import read_table
 
 
-def distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(seq, doc)`` once per seq."""
-    allow_duplicate_keys(spark)
-    # Copies agree in every column, so a hash distinct keeps one row per seq.
-    return read_table(spark, data_dir, "storage_records").select("seq", "doc").distinct()
-
-
 def _objects(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
-    """Distinct documents that are JSON objects, with ``fields`` read as text."""
-    docs = distinct_documents(spark, data_dir)
-    parsed = docs.select("seq", "doc", json_fields_as_text("doc", fields).alias("f"))
-    return parsed.where(is_json_object("doc")).select(
-        "seq", "doc", *[F.col("f")[x].alias(x) for x in fields]
-    )
+    """``seq`` and ``fields`` (as text) of every document that is a JSON object.
+
+    Copies of a row are still there: reports remove them from their own narrow result, so
+    documents never cross the network.
+    """
+    allow_duplicate_keys(spark)
+    docs = read_table(spark, data_dir, "storage_records").where(is_json_object("doc"))
+    return with_json_fields(docs, "doc", fields, ["seq"]).select("seq", *[F.col("fields")[x].alias(x) for x in fields])
 
 
 def organization_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """``organization_id`` of each document as JSON text (strings keep their quotes)."""
-    docs = distinct_documents(spark, data_dir).where(is_json_object("doc"))
-    return docs.select("seq", json_get("doc", "organization_id").alias("org_json"))
+    allow_duplicate_keys(spark)
+    docs = read_table(spark, data_dir, "storage_records").where(is_json_object("doc"))
+    return docs.select("seq", json_get("doc", "organization_id").alias("org_json")).distinct()
 
 
 def description_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length in characters of each document's description."""
     return _objects(spark, data_dir, ["description"]).select(
         "seq", char_length("description").alias("n_chars")
-    )
+    ).distinct()
 
 
 def capacity_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,26 +67,27 @@ def capacity_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
             to_double_or_null("capacity_gb").alias("capacity_double"),
             to_long_or_null("capacity_gb").alias("capacity_long"),
         )
+        .distinct()
     )
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON-object document as a typed record of its 22 fields plus ``invalid_fields``."""
-    typed = with_typed_fields(distinct_documents(spark, data_dir), F.col("doc"), ["seq"])
-    return typed.where("doc_ok").select("seq", *RECORD_COLUMNS, "invalid_fields")
+    typed = with_typed_fields(read_table(spark, data_dir, "storage_records"), F.col("doc"), ["seq"])
+    return typed.where("doc_ok").select("seq", *RECORD_COLUMNS, "invalid_fields").distinct()
 
 
 def numeric_text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether capacity and used space are unsigned decimal text (absent used space passes)."""
-    docs = distinct_documents(spark, data_dir)
-    f = json_fields_as_text("doc", ["capacity_gb", "used_gb"])
-    ok = is_json_object("doc")
-    cap, used = f["capacity_gb"], f["used_gb"]
-    return docs.select(
+    allow_duplicate_keys(spark)
+    docs = read_table(spark, data_dir, "storage_records")
+    parsed = with_json_fields(docs, "doc", ["capacity_gb", "used_gb"], ["seq", is_json_object("doc").alias("ok")])
+    ok, cap, used = F.col("ok"), F.col("fields.capacity_gb"), F.col("fields.used_gb")
+    return parsed.select(
         "seq",
         F.when(ok, cap.rlike(UNSIGNED_DECIMAL_RE)).alias("capacity_ok"),
         F.when(ok, used.isNull() | used.rlike(UNSIGNED_DECIMAL_RE)).alias("used_ok"),
-    )
+    ).distinct()
 
 
 def sizes_in_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +96,7 @@ def sizes_in_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq",
         gb_to_bytes("capacity_gb").alias("capacity_bytes"),
         gb_to_bytes("used_gb").alias("used_bytes"),
-    )
+    ).distinct()
 
 
 def type_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +105,7 @@ def type_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq",
         enum_ordinal("storage_type", STORAGE_DOMAINS["storage_type"]).alias("storage_type_ord"),
         enum_ordinal("media_type", STORAGE_DOMAINS["media_type"]).alias("media_type_ord"),
-    )
+    ).distinct()
 
 
 #: storage_type as it stood before retiring a label: the three kinds plus tape backup.
@@ -133,6 +130,7 @@ def retire_storage_type(
         _objects(spark, data_dir, ["storage_type"])
         .where(F.col("storage_type") == F.lit(label))
         .select("seq", "storage_type")
+        .distinct()
     )
 
 
@@ -153,7 +151,7 @@ def add_storage_type(
     target = domain_out or f"{new_output_dir(spark, 'storage_type_domain')}/domain"
     after.write.mode("errorifexists").parquet(target)
     grown = spark.read.parquet(target).where(F.col("domain") == "storage_type")
-    docs = _objects(spark, data_dir, ["storage_type"]).where(F.col("storage_type").isNotNull())
+    docs = _objects(spark, data_dir, ["storage_type"]).where(F.col("storage_type").isNotNull()).distinct()
     # Domains are label lists of a handful of rows, so broadcasting them is bounded.
     newly = enum_orphans(docs, "storage_type", before, "storage_type")
     return newly.join(

@@ -190,17 +190,16 @@ def add_customers(
 def revenue_view(spark: SparkSession, customers: DataFrame, purchases: DataFrame, items: DataFrame, view: str = "money_spent") -> DataFrame:
     """Create the money-spent view, read it, then drop it; returns the rows read.
 
-    Columns: id, first_name, last_name and ``Money Spent``, ordered by money spent.
+    Columns: id, first_name, last_name and ``Money Spent``, ordered by id.
     """
     spent = spend_per_customer(customers, purchases, items).select(
         *CUSTOMER_COLUMNS, F.col("total").alias("Money Spent")
     )
     spent.createOrReplaceTempView(view)
-    rows = spark.table(view).orderBy(F.col("`Money Spent`").desc(), "id")
-    # Materialise into the checkpoint folder before the view goes away.
-    rows = materialize(rows, "money-spent")
+    # Materialise into the checkpoint folder before the view goes away; files keep no order.
+    rows = materialize(spark.table(view), "money-spent")
     spark.catalog.dropTempView(view)
-    return rows
+    return rows.orderBy("id")
 
 
 def update_item_price(items: DataFrame, item_id: int, price: str) -> DataFrame:

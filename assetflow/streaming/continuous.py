@@ -174,17 +174,32 @@ def merge_split_stream(
     return spark.read.parquet(f"{out_dir}/outcomes").drop(BATCH_COL)
 
 
+def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern that a stream over a table watches.
+
+    A table stored as a folder of part files is watched itself; a table in a single file
+    is the one file of its name in the data folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{data_dir}/{table}.parquet", "*.parquet"
+    return data_dir, f"{table}.parquet"
+
+
 def add_storage_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ``storage_records`` table of ``data_dir`` through continuous ingest."""
+    folder, pattern = _table_files(spark, data_dir, "storage_records")
     return ingest_stream(
-        spark, data_dir, read_table(spark, data_dir, "warehouse_storages"),
-        new_output_dir(spark, "add_storage_stream"), file_glob="storage_records.parquet",
+        spark, folder, read_table(spark, data_dir, "warehouse_storages"),
+        new_output_dir(spark, "add_storage_stream"), file_glob=pattern,
     )
 
 
 def merge_split_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ``storage_requests`` table of ``data_dir`` through continuous merge/split."""
+    folder, pattern = _table_files(spark, data_dir, "storage_requests")
     return merge_split_stream(
-        spark, data_dir, read_table(spark, data_dir, "warehouse_storages"),
-        new_output_dir(spark, "merge_split_stream"), file_glob="storage_requests.parquet",
+        spark, folder, read_table(spark, data_dir, "warehouse_storages"),
+        new_output_dir(spark, "merge_split_stream"), file_glob=pattern,
     )

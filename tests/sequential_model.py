@@ -20,6 +20,10 @@ UNSIGNED = re.compile(r"[0-9]+(\.[0-9]+)?")
 SIGNED = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 
+class Number(str):
+    """A JSON number as it is written."""
+
+
 def _text(v):
     if v is None:
         return None
@@ -27,8 +31,6 @@ def _text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
-        return str(v)
     return json.dumps(v, separators=(",", ":"))
 
 
@@ -37,7 +39,7 @@ def parse(doc):
     if doc is None:
         return None
     try:
-        d = json.loads(doc)
+        d = json.loads(doc, parse_int=Number, parse_float=Number)
     except ValueError:
         return None
     if not isinstance(d, dict):
@@ -54,7 +56,7 @@ def local_rules(d):
         if d.get(f) is not None and d[f] not in labels:
             bad.append(f)
     for f in METRICS:
-        if d.get(f) is not None and not SIGNED.fullmatch(d[f]):
+        if d.get(f) is not None and not isinstance(d[f], Number) and not SIGNED.fullmatch(d[f]):
             bad.append(f)
     if bad:
         return "Invalid value for " + sorted(bad)[0], None
