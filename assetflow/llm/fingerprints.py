@@ -9,6 +9,7 @@ likeness of two fingerprints is corrected for bits that agree by chance.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -22,6 +23,16 @@ from assetflow.llm.texts import documents, strings
 
 BINS, BITS = 512, 4
 
+#: How many attempts to fill the empty bins are looked at together.
+ATTEMPTS = 32
+
+
+@functools.cache
+def lenders(bins: int, group: int) -> np.ndarray:
+    """The bin that each bin turns to in each attempt of a group, the same for all documents."""
+    attempts = np.arange(1, ATTEMPTS + 1, dtype=np.uint64) + np.uint64(group * ATTEMPTS)
+    return (mix(np.arange(bins, dtype=np.uint64) + (attempts[:, None] << np.uint64(32))) % np.uint64(bins)).astype(np.intp)
+
 
 def fingerprint(text: str | None, bins: int = BINS, bits: int = BITS) -> bytes:
     """Packed fingerprint of a text's 5-word shingles; empty for a text without words.
@@ -36,13 +47,16 @@ def fingerprint(text: str | None, bins: int = BINS, bits: int = BITS) -> bytes:
     filled = edges[:-1] < edges[1:]
     source = np.arange(bins)
     empty = np.flatnonzero(~filled)
-    attempt = 0
+    group = 0
     while len(empty):  # each attempt finds a filled bin for a fixed share of the empty ones
-        attempt += 1
-        tried = (mix(empty.astype(np.uint64) + np.uint64(attempt << 32)) % np.uint64(bins)).astype(np.int64)
-        found = filled[tried]
-        source[empty[found]] = tried[found]
+        tried = lenders(bins, group)[:, empty]
+        hits = filled[tried]
+        first = hits.argmax(axis=0)
+        columns = np.arange(len(empty))
+        found = hits[first, columns]
+        source[empty[found]] = tried[first, columns][found]
         empty = empty[~found]
+        group += 1
     # Mixed with the bin's number, a hash that several bins hold agrees by chance in each anew.
     lowest = (mix(hashes[edges[source]] ^ np.arange(bins, dtype=np.uint64)) & np.uint64((1 << bits) - 1)).astype(np.uint8)
     return np.packbits((lowest[:, None] >> np.arange(bits, dtype=np.uint8)) & 1).tobytes()
