@@ -2,7 +2,8 @@
 
 Documents stay JSON text in the tables; these helpers parse them with Spark's built-in
 JSON and variant functions. Keys match case-sensitively and a JSON ``null`` counts as an
-absent key. Numbers read as text come out in Spark's normal form (``1.50`` as ``1.5``).
+absent key. Spark reads numbers as text in its own form (``1.50`` as ``1.5``); where the written
+form counts, :func:`numbers_quoted` keeps it.
 """
 
 from __future__ import annotations
@@ -64,11 +65,20 @@ def json_get(c: Column | str, key: str) -> Column:
     )
 
 
-#: A key and the bare number behind it.
-_KEYED_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?[0-9][0-9.eE+\-]*+)'
+#: A key with the bare number behind it, or any other string, so that a match never begins
+#: inside a string.
+_KEYED_NUMBER = (
+    r'(")([^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:\s*+)(-?[0-9][0-9.eE+\-]*+)'
+    r'|("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+)
 
 
-def with_json_fields(df: DataFrame, doc: Column | str, fields: list[str], keep: list[Column | str]) -> DataFrame:
+def numbers_quoted(c: Column | str) -> Column:
+    """JSON text with the numbers of its objects as strings, exactly as they are written."""
+    return F.regexp_replace(_col(c), _KEYED_NUMBER, "$1$2$1$3$1$4")
+
+
+def with_json_fields(df: DataFrame, doc: Column | str, fields: list[str], keep: list[Column | str], written: Column | None = None) -> DataFrame:
     """``keep`` and the ``fields`` of a JSON object as text, in a struct ``fields``; ``numbers``
     tells which of them are JSON numbers in a form that Spark would write differently.
 
@@ -76,11 +86,12 @@ def with_json_fields(df: DataFrame, doc: Column | str, fields: list[str], keep:
     keys and JSON ``null`` as NULL. Other keys are ignored. Non-object input gives all-NULL
     fields, so pair it with :func:`is_json_object`.
 
-    The document is parsed as it is and with its numbers quoted, each once, in a
+    ``written`` is the document with its numbers quoted, if the caller has it already. The
+    document is parsed as it is and with its numbers quoted, each once, in a
     projection of its own: from conditional branches a parse would not be shared.
     """
     schema = StructType([StructField(f, StringType()) for f in fields])
-    quoted = F.regexp_replace(_col(doc), _KEYED_NUMBER, '$1"$2"')
+    quoted = numbers_quoted(doc) if written is None else written
     parsed = df.select(*keep, F.from_json(_col(doc), schema).alias("_plain"), F.from_json(quoted, schema).alias("_written"))
     plain, written = F.col("_plain"), F.col("_written")
     nested = lambda f: F.coalesce(plain[f].rlike(r"^[\[{]"), F.lit(False))
@@ -103,6 +114,15 @@ def json_array_elements(c: Column | str) -> Column:
     )
 
 
+def json_array_documents(c: Column | str) -> Column:
+    """The elements of a JSON array as structs of two variants: ``plain`` as it is, ``written``
+    with its numbers as strings in their written form. NULL for non-arrays."""
+    return F.zip_with(
+        json_array_elements(c), json_array_elements(numbers_quoted(c)),
+        lambda plain, written: F.struct(plain.alias("plain"), written.alias("written")),
+    )
+
+
 def variant_is_object(v: Column) -> Column:
     """True when a variant holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.functions.columns import run_time
-from assetflow.functions.jsonfn import json_array_elements, json_array_length
+from assetflow.functions.jsonfn import json_array_documents, json_array_length
 from assetflow.functions.storage_doc import MSG_ALREADY_PRESENT, local_failure, with_typed_fields
 from assetflow.operators.ids import max_key, with_positions
 from assetflow.plans.ingest import fan_out, live_keys, write_outputs
@@ -61,9 +61,9 @@ def judge_shape(requests: DataFrame, order: list[str]) -> DataFrame:
     # Parse the child array once per request; later expressions read the parsed columns.
     parsed = requests.select(
         "*",
-        json_array_elements("child_array").alias("_elems"),
+        json_array_documents("child_array").alias("_elems"),
         json_array_length("child_array").alias("_n_children"),
-    ).select("*", F.transform("_elems", lambda v: child_field(v, "identifier")).alias("_names"))
+    ).select("*", F.transform("_elems", lambda child: child_field(child, "identifier")).alias("_names"))
     dups = repeated_values(F.col("_names"))
     msg = shape_message(F.col("storage_action"), F.col("parent_ids"), F.col("_n_children"))
     first = F.try_element_at(F.col("_elems"), F.lit(1))
@@ -85,12 +85,13 @@ def explode_children(judged: DataFrame) -> DataFrame:
     open_requests = judged.where(F.col("_shape").isNull() & F.col("_dups").isNull())
     children = open_requests.select(
         "request_id", "_ord", "_excluded", "_first_org",
-        F.posexplode(json_array_elements("child_array")).alias("pos", "_v"),
+        F.posexplode(json_array_documents("child_array")).alias("pos", "_child"),
     )
     texts = children.select(
-        "request_id", "_ord", "_excluded", "_first_org", "pos", F.to_json(F.col("_v")).alias("_text")
+        "request_id", "_ord", "_excluded", "_first_org", "pos",
+        F.to_json("_child.plain").alias("_text"), F.to_json("_child.written").alias("_written"),
     )
-    typed = with_typed_fields(texts, F.col("_text"), ["request_id", "_ord", "_excluded", "_first_org", "pos"])
+    typed = with_typed_fields(texts, F.col("_text"), ["request_id", "_ord", "_excluded", "_first_org", "pos"], F.col("_written"))
     c = {name: F.col(name) for name in typed.columns}
     before, after = local_failure(c)
     return typed.select("*", before.alias("_pre"), after.alias("_post"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assetflow.functions.columns import array_length, concat_skip_nulls
 from assetflow.functions.jsonfn import (
     allow_duplicate_keys,
+    json_array_documents,
     json_array_elements,
     json_array_length,
     variant_is_object,
@@ -26,17 +27,18 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "storage_requests")
 
 
-def child_field(v: Column, key: str) -> Column:
-    """Field ``key`` of a child element as text; NULL for non-object elements.
+def child_field(child: Column, key: str) -> Column:
+    """Field ``key`` of a child document as text, numbers as written; NULL for non-object elements.
 
     A key path finds nothing in arrays and scalars, so no separate object test is needed.
     """
-    return variant_text(v, key)
+    plain = variant_text(child["plain"], key)
+    return F.when(plain.rlike(r"^[\[{]"), plain).otherwise(variant_text(child["written"], key))
 
 
 def child_names(child_array: Column | str) -> Column:
     """Identifiers of the children in array order, NULL for non-objects or missing names."""
-    return F.transform(json_array_elements(child_array), lambda v: child_field(v, "identifier"))
+    return F.transform(json_array_documents(child_array), lambda child: child_field(child, "identifier"))
 
 
 def repeated_values(values: Column) -> Column:
@@ -91,7 +93,7 @@ def ordered_child_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_child_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization and identifier of each request's first child, as text."""
     req = read_requests(spark, data_dir).where(json_array_length("child_array") > 0)
-    first = F.try_element_at(json_array_elements("child_array"), F.lit(1))
+    first = F.try_element_at(json_array_documents("child_array"), F.lit(1))
     return req.select(
         "request_id",
         child_field(first, "organization_id").alias("first_org"),
@@ -99,28 +101,25 @@ def first_child_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _exploded_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = read_requests(spark, data_dir)
-    return req.select("request_id", F.posexplode(json_array_elements("child_array")).alias("pos", "v"))
-
-
 def child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per object child: request_id, pos, identifier, organization_id."""
     return (
-        _exploded_children(spark, data_dir)
-        .where(variant_is_object(F.col("v")))
+        read_requests(spark, data_dir)
+        .select("request_id", F.posexplode(json_array_documents("child_array")).alias("pos", "child"))
+        .where(variant_is_object(F.col("child.plain")))
         .select(
             "request_id",
             F.col("pos").cast("int").alias("pos"),
-            variant_text(F.col("v"), "identifier").alias("identifier"),
-            variant_text(F.col("v"), "organization_id").alias("organization_id"),
+            child_field(F.col("child"), "identifier").alias("identifier"),
+            child_field(F.col("child"), "organization_id").alias("organization_id"),
         )
     )
 
 
 def child_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per array element: request_id, pos and the element as JSON text."""
-    return _exploded_children(spark, data_dir).select(
+    elements = read_requests(spark, data_dir).select("request_id", F.posexplode(json_array_elements("child_array")).alias("pos", "v"))
+    return elements.select(
         "request_id", F.col("pos").cast("int").alias("pos"), F.to_json(F.col("v")).alias("elem")
     )
 

@@ -101,7 +101,7 @@ def _elements(child_array):
     if child_array is None:
         return None
     try:
-        v = json.loads(child_array)
+        v = json.loads(child_array, parse_int=Number, parse_float=Number)
     except ValueError:
         return None
     return v if isinstance(v, list) else None
