@@ -16,7 +16,7 @@ from assetflow.llm.near_duplicates import near_duplicate_groups
 from assetflow.llm.packing import pack
 from assetflow.llm.quality import keep_good, train_quality_model
 from assetflow.llm.repeats import remove_repeats
-from assetflow.llm.texts import documents
+from assetflow.llm.texts import documents, given_ids, unique_ids
 from assetflow.session import materialize
 
 
@@ -27,8 +27,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Identical rows are one document. Different texts under one id are documents of their own.
+    """
+    rows, given = unique_ids(docs, once=True)
+    kept = rows.join(near_duplicate_groups(rows).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return given_ids(kept, given, "doc_id").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +42,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Where a cut falls inside a character, the rest of that character goes too.
     """
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = remove_repeats(docs).select(F.col("doc_id").alias("of_doc"), whole.alias("kept_text"))
-    rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("of_doc"))
-    return rest.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("kept_text").cast("long")).select(docs.columns)
+    rows, given = unique_ids(docs)
+    cut = remove_repeats(rows).select(F.col("doc_id").alias("of_doc"), whole.alias("kept_text"))
+    rest = rows.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("of_doc"))
+    texts = rest.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("kept_text").cast("long"))
+    return given_ids(texts, given, "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
