@@ -50,3 +50,14 @@ def test_threads_from_nested_quotes(spark):
     assert {i: r.parent_id for i, r in rows.items()} == {1: None, 2: None, 3: 2, 4: 3, 5: 4, 6: None, 7: None, 8: None, 9: 4}
     assert {i: (r.conversation_id, r.depth) for i, r in rows.items() if i in (2, 3, 4, 5, 9)} == {2: (2, 0), 3: (2, 1), 4: (2, 2), 5: (2, 3), 9: (2, 3)}
     assert rows[4].text == "Good." and rows[6].text == "Hello" and rows[7].text == ""
+
+
+def test_replies_that_quote_parts_of_messages(spark):
+    mail = [  # made up for the test
+        (1, "First point,\non two lines.\n\nSecond point."), (2, "Another matter.\n\nThird point."),
+        (3, "> Second point.\nAgreed."), (4, "> First point, on\n> two lines.\nNo.\n> Second point.\nYes.\n> Third point.\nMaybe."),
+        (5, "> Second point.\n\n> Third point.\nBoth."), (6, "> on two lines.\nReally?"), (7, "> Agreed.\n>> Second point.\nFine."),
+    ]
+    mail += [(10 + i, "Thanks.\n> Third point." if i == 3 else "Thanks.") for i in range(40)] + [(60, "> Thanks.\n> > Third point.\nWelcome.")]
+    rows = {r.message_id: r.parent_id for r in link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert [rows[i] for i in range(1, 8)] == [None, None, 1, 1, 2, 1, 3] and rows[13] == 2 and rows[60] == 13
