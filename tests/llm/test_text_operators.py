@@ -120,6 +120,32 @@ def test_windows_keep_to_the_mixture():
     assert taken.tolist() == [120000, 40000]
 
 
+def test_every_lane_keeps_to_the_mixture(spark, ranks):
+    rows = [(i, words(60, i), "scarce" if i % 5 == 0 else "common", 0.5, "x") for i in range(1500)]
+    lanes, left = {}, Counter()
+    packed = packing.pack(spark.createDataFrame(rows, SCHEMA), ranks, {"scarce": 0.5, "common": 0.5}, lane_tokens=100_000).collect()
+    for row in sorted(packed, key=lambda r: r.sequence_id):
+        taken = Counter()
+        for p in row.pieces:
+            taken[p.doc_id % 5 == 0] += p.length
+        lanes.setdefault(row.sequence_id >> 32, []).append(taken[True])
+        left[row.sequence_id >> 32] += taken[True]
+    assert len(lanes) > 2
+    for lane, scarce in lanes.items():
+        both = left[lane] // (packing.WINDOW // 2) - 1  # windows before the scarce source runs out
+        assert both > 5 and all(abs(sum(scarce[:n]) - n * packing.WINDOW / 2) <= packing.WINDOW for n in range(1, both))
+
+
+def test_others_share_the_part_of_a_source_that_ran_out():
+    queues = [[(0, 5000)], [(1, 300_000)], [(2, 100_000)]]
+    taken = np.zeros(3)
+    for number, pieces in enumerate(packing.fill_windows(queues, np.array([0.6, 0.3, 0.1]), np.zeros(3)), 1):
+        for document, _, length in pieces:
+            taken[document] += length
+        if 10 < number <= 300:
+            assert abs(taken[1] - 3 * taken[2]) <= 4 * packing.WINDOW
+
+
 def test_partial_matching_is_a_probability_model(spark, docs, texts, empty):
     from pyspark.sql import functions as F
 
