@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from assetflow.llm.components import connected_components
 from assetflow.llm.hashing import mix, shingle_set
-from assetflow.llm.texts import documents, strings
+from assetflow.llm.texts import documents, given_ids, strings, unique_ids
 from assetflow.session import materialize
 
 CHUNK = 4
@@ -151,8 +151,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shingles share at least ``percent`` of their union; a shorter text is one shingle. A
     null text or one without words is linked with nothing. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (smallest id reachable by links) and ``kept`` (that
-    is the document itself).
+    is the document itself). Rows that share an id, or have none, are documents of their
+    own, behind all others in order; a group of rows without ids has a null ``component_id``.
     """
+    docs, given = unique_ids(docs.select("doc_id", "text"))
     sketches = materialize(sketch(docs), "sketches")
     classes = materialize(
         sketches.where("n_shingles > 0").groupBy("set_high", "set_low")
@@ -193,11 +195,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     more = confirm(crossing, docs, percent)
     roots = connected_components(links.union(more))
     leaders = classes.select("set_high", "set_low", F.col("id").alias("node")).join(roots, "node", "left")
-    return (
+    groups = (
         sketches.join(leaders.where("node is not null"), ["set_high", "set_low"], "left")
         .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id")).alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
+    return given_ids(groups, given, "doc_id", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

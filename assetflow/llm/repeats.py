@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetflow.llm.hashing import prefix_sums, span_hashes
-from assetflow.llm.texts import byte_views, documents
+from assetflow.llm.texts import byte_views, documents, given_ids, unique_ids
 from assetflow.session import materialize
 
 LENGTH = 200
@@ -198,9 +198,10 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A string counts as
     repeated if it begins anywhere else in the corpus, the same text included; matches
     never cross texts, and all copies go. A null text is empty. A row that occurs twice is
-    a repeat of itself. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and
+    a repeat of itself; rows that share an id, or have none, are told apart. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and
     ``kept``, the remaining bytes; cuts may fall inside a character.
     """
+    docs, given = unique_ids(docs.select("doc_id", "text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))
     block = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks))
@@ -216,9 +217,10 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     spans = places.join(find_repeats(cut), ["anchor", "context"]).select(
         F.col("doc_id").alias("of_doc"), (F.col("position") + F.col("span_start")).alias("start"), (F.col("position") + F.col("span_end")).alias("end")
     )
-    return texts.cogroup(spans.withColumn("of_block", block("of_doc")).groupBy("of_block")).applyInArrow(
+    kept = texts.cogroup(spans.withColumn("of_block", block("of_doc")).groupBy("of_block")).applyInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return given_ids(kept, given, "doc_id")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Identical rows are one document. Different texts under one id are documents of their own.
+    Identical rows are one document. Different texts under one id, or without an id, are
+    documents of their own.
     """
     rows, given = unique_ids(docs, once=True)
     kept = rows.join(near_duplicate_groups(rows).where("kept").select("doc_id"), "doc_id", "left_semi")
@@ -37,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; no document is dropped.
+    """Cut passages that occur more than once out of the texts; no document is dropped, also without an id.
 
     Where a cut falls inside a character, the rest of that character goes too.
     """
