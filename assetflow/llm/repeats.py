@@ -176,8 +176,14 @@ def find_repeats(contexts: DataFrame) -> DataFrame:
     )
 
 
-def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
-    """The texts of a block without their repeated spans."""
+def whole_characters(view: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone``, widened to all bytes of every UTF-8 character that it touches."""
+    character = np.cumsum((view & 0xC0) != 0x80)
+    return np.bincount(character, gone)[character] > 0
+
+
+def _remove(docs: pa.Table, found: pa.Table, whole: bool) -> pa.Table:
+    """The texts of a block without their repeated spans, widened to characters if ``whole``."""
     by_doc, rows = _by_document(found), []
     for batch in docs.to_batches():
         for doc_id, view in zip(batch["doc_id"].to_pylist(), byte_views(batch["text"])):
@@ -186,20 +192,23 @@ def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
                 np.add.at(marks, spans["start"].to_numpy(), 1)
                 np.add.at(marks, spans["end"].to_numpy(), -1)
             gone = np.cumsum(marks)[:-1] > 0
+            if whole and gone.any():
+                gone = whole_characters(view, gone)
             rows.append((doc_id, len(view), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), view[~gone].tobytes()))
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     columns = zip(*rows) if rows else [()] * 5
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, whole: bool = False) -> DataFrame:
     """Every text without the bytes that a repeated string of ``LENGTH`` bytes covers.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A string counts as
     repeated if it begins anywhere else in the corpus, the same text included; matches
     never cross texts, and all copies go. A null text is empty. A row that occurs twice is
-    a repeat of itself; rows that share an id, or have none, are told apart. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and
-    ``kept``, the remaining bytes; cuts may fall inside a character.
+    a repeat of itself; rows that share an id, or have none, are told apart. Returns
+    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes.
+    Cuts may fall inside a character; with ``whole`` they take all of it.
     """
     docs, given = unique_ids(docs.select("doc_id", "text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -218,7 +227,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         F.col("doc_id").alias("of_doc"), (F.col("position") + F.col("span_start")).alias("start"), (F.col("position") + F.col("span_end")).alias("end")
     )
     kept = texts.cogroup(spans.withColumn("of_block", block("of_doc")).groupBy("of_block")).applyInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        lambda docs, found: _remove(docs, found, whole), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return given_ids(kept, given, "doc_id")
 

@@ -42,9 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Where a cut falls inside a character, the rest of that character goes too.
     """
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     rows, given = unique_ids(docs)
-    cut = remove_repeats(rows).select(F.col("doc_id").alias("of_doc"), whole.alias("kept_text"))
+    cut = remove_repeats(rows, whole=True).select(F.col("doc_id").alias("of_doc"), F.col("kept").cast("string").alias("kept_text"))
     rest = rows.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("of_doc"))
     texts = rest.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("kept_text").cast("long"))
     return given_ids(texts, given, "doc_id").select(docs.columns)

@@ -45,3 +45,11 @@ def test_documents_without_an_id_go_through_all_stages(spark):
     assert texts[0] in {r.text.strip() for r in found} and not any(shared in r.text for r in found)
     pieces = [p for r in corpus_pipeline.pack_sequences(spark, docs, "").collect() for p in r.pieces]
     assert {p.doc_id for p in pieces} == {None, 3} and sum(p.start == 0 for p in pieces) == 4
+
+
+def test_cuts_take_whole_characters_and_leave_others(spark):
+    # Made-up texts with replacement characters; ä and å begin with the same byte, ä and Ĥ end with the same one.
+    shared = words(60, 9)
+    rows = [(1, "� kept �"), (2, "one�ä" + shared + "äx"), (3, "twoĤ" + shared + "åy")]
+    docs = corpus_pipeline.cut_repeated_passages(spark, table(spark, rows), "")
+    assert {r.doc_id: (r.text, r.n_chars) for r in docs.collect()} == {1: ("� kept �", 8), 2: ("one�x", 5), 3: ("twoy", 4)}
