@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,12 @@ def given_ids(found: DataFrame, given: DataFrame | None, *columns: str) -> DataF
     return found
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def fold(column: str, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
