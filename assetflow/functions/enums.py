@@ -51,15 +51,24 @@ def enum_add_label(domain_rows: DataFrame, domain: str, label: str) -> DataFrame
     return domain_rows.unionByName(added)
 
 
-def enum_range(domain_rows: DataFrame, *names: str) -> DataFrame:
-    """Labels of each named domain in declared order, one array column per domain."""
-    picked = domain_rows.where(F.col("domain").isin(list(names)))
-    ordered = picked.groupBy("domain").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("ordinal", "label"))), lambda s: s["label"]
-        ).alias("labels")
-    )
-    return ordered.groupBy().pivot("domain", list(names)).agg(F.first("labels"))
+def label_lists(labels: DataFrame, place: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per domain (and value of the columns ``by``) with its ``labels`` in declared order.
+
+    ``place`` names the columns that order the labels. A label that a domain declares more
+    than once stands at its first place only. Labels are compared exactly.
+    """
+    first = labels.groupBy(*by, "domain", "label").agg(F.min(F.struct(*place)).alias("place"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "label")))
+    return first.groupBy(*by, "domain").agg(F.transform(in_order, lambda x: x["label"]).alias("labels"))
+
+
+def enum_range(labels: DataFrame, names: list[str], place: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """The label lists of the named domains side by side, one array column per domain.
+
+    A domain without labels is NULL. There is one row per value of the columns ``by``, also
+    where none of these domains is declared.
+    """
+    return label_lists(labels, place, by).groupBy(*by).pivot("domain", names).agg(F.first("labels"))
 
 
 def enum_retire_label(domain_rows: DataFrame, domain: str, label: str) -> DataFrame:

@@ -72,6 +72,7 @@ SCHEMAS: dict[str, StructType] = {
     ),
     "retain_emails": _schema(("line", S)),
     "account_snapshots": _schema(("old_id", L), ("kind", S), ("body", S)),
+    "enum_labels": _schema(("id", L), ("database_id", L), ("domain", S), ("label", S), ("sort_order", D)),
     # sales star schema
     "region": _schema(("r_regionkey", I), ("r_name", S)),
     "nation": _schema(("n_nationkey", I), ("n_name", S), ("n_regionkey", I)),

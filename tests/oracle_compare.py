@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "organizations", "storage_records", "warehouse_storages", "storage_links", "storage_requests",
     "user_accounts", "account_roles", "role_members", "api_keys", "resource_settings", "retain_emails",
-    "account_snapshots", "customer", "orders", "lineitem", "part", "supplier", "nation", "region", "events",
+    "account_snapshots", "enum_labels", "customer", "orders", "lineitem", "part", "supplier", "nation", "region", "events",
 ]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from assetflow.plans import accounts, requests, warehouse
+from assetflow.plans import accounts, domains, requests, warehouse
 from tests.oracle_compare import duckdb_rows, same_rows
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (requests.parent_counts, requests.PARENT_COUNTS_SQL),
     (requests.merge_rule_messages, requests.MERGE_RULE_MESSAGES_SQL),
     (requests.orphan_parents, requests.ORPHAN_PARENTS_SQL),
+    (domains.domain_ranges, domains.DOMAIN_RANGES_SQL),
+    (domains.distinct_type_lists, domains.DISTINCT_TYPE_LISTS_SQL),
 ]
 
 
