@@ -28,7 +28,7 @@ from assetflow.functions.enums import (
 from assetflow.functions.jsonfn import allow_duplicate_keys, is_json_object, json_get, with_json_fields
 from assetflow.functions.storage_doc import RECORD_COLUMNS, with_typed_fields
 from assetflow.operators.ids import assign_ids, max_key
-from assetflow.session import new_output_dir
+from assetflow.session import new_output_dir, spread
 from assetflow.sources.tables import read_table
 
 
@@ -73,7 +73,7 @@ def capacity_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON-object document as a typed record of its 22 fields plus ``invalid_fields``."""
-    typed = with_typed_fields(read_table(spark, data_dir, "storage_records"), F.col("doc"), ["seq"])
+    typed = with_typed_fields(spread(read_table(spark, data_dir, "storage_records")), F.col("doc"), ["seq"])
     return typed.where("doc_ok").select("seq", *RECORD_COLUMNS, "invalid_fields").distinct()
 
 

@@ -11,10 +11,13 @@ request sees of earlier requests is decided by rounds over the names they claim:
   child's organization for the request rule, in each child's own organization for the
   document rule) and *produces* the names of its children;
 * in a round, an undecided request is rejected when an earlier accepted request produces
-  one of its checked names, and accepted when no earlier undecided request does.
+  one of its checked names, and accepted when no earlier undecided request does;
+* a request that waits for one undecided request only gets the opposite of its verdict, so
+  a chain of such requests is decided in the same round, in steps that double their reach.
 
 The earliest undecided request is always decided, so the rounds end; requests without
-competing claims are all decided in the first round. Each round is a few grouped
+competing claims are all decided in the first round. More rounds are needed only where
+requests wait for several others that are themselves undecided. Each round is a few grouped
 aggregates over the claims (one row per child) and the state is checkpointed between
 rounds. Messages are worked out last, against the final set of accepted requests.
 """
@@ -104,6 +107,52 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _claims_before(open_checks: DataFrame, claims: DataFrame) -> DataFrame:
+    """What earlier requests claim of the names that each request checks.
+
+    ``blocked``: an accepted one produces such a name; ``waiting``: an undecided one does;
+    ``to``: that one's id, if there is no other.
+    """
+    undecided = F.when(F.col("st") == UNDECIDED, F.col("_by"))
+    per_name = claims.groupBy(*KEY).agg(
+        F.min(F.when(F.col("st") == ACCEPTED, F.col("_by"))).alias("_accepted"), F.min(undecided).alias("_first")
+    )
+    second = claims.join(per_name, KEY).where(undecided > F.col("_first")).groupBy(*KEY).agg(F.min("_by").alias("_second"))
+    me = F.struct("_ord", "request_id")
+    any_before = lambda c: F.max(F.coalesce(F.col(c) < me, F.lit(False)))
+    first = F.when(F.col("_first") < me, F.col("_first.request_id"))
+    seen = open_checks.join(per_name, KEY).join(second, KEY, "left").groupBy("request_id").agg(
+        any_before("_accepted").alias("blocked"), any_before("_first").alias("waiting"),
+        any_before("_second").alias("several"), F.min(first).alias("_least"), F.max(first).alias("_most"),
+    )
+    single = ~F.col("several") & (F.col("_least") == F.col("_most"))
+    return seen.select("request_id", "blocked", "waiting", F.when(single, F.col("_least")).alias("to"))
+
+
+def _follow(verdicts: DataFrame) -> list[DataFrame]:
+    """Decide requests that wait for one other only, along chains of any length.
+
+    Such a request is accepted exactly if the one it waits for (``to``) is not. In each
+    step a request skips to what that one waits for, and ``same`` tells whether both share
+    a verdict, so steps double their reach. A chain that ends at a request waiting for
+    several others stays undecided for now.
+    """
+    known = [verdicts.where("to is null")]
+    going = verdicts.where("to is not null")
+    opposite = F.when(F.col("to_st") == ACCEPTED, REJECTED).otherwise(ACCEPTED)
+    while not going.isEmpty():
+        target = _union([*known, going]).select(
+            F.col("request_id").alias("to"), F.col("st").alias("to_st"), F.col("to").alias("further"), F.col("same").alias("to_same")
+        )
+        st = F.when(F.col("to_st") == UNDECIDED, UNDECIDED).when(F.col("same"), F.col("to_st")).otherwise(opposite)
+        moved = materialize(going.join(target, "to").select(
+            "request_id", "_ord", st.alias("st"), F.col("further").alias("to"), (F.col("same") == F.col("to_same")).alias("same")
+        ), "requests-chains")
+        known.append(moved.where("to is null"))
+        going = moved.where("to is not null")
+    return known
+
+
 def _decide_rounds(candidates: DataFrame, checks: DataFrame, produces: DataFrame, live: DataFrame) -> DataFrame:
     """Accepted / rejected state ``(request_id, _ord, st)`` of candidate requests.
 
@@ -121,38 +170,21 @@ def _decide_rounds(candidates: DataFrame, checks: DataFrame, produces: DataFrame
     )
     first = materialize(first, "requests-state")
     decided = [first.where(F.col("st") != UNDECIDED)]
-    accepted: list[DataFrame] = []
-    undecided = first.where(F.col("st") == UNDECIDED).select("request_id", "_ord")
+    last = first.where(F.col("st") == UNDECIDED)
+    undecided = last.select("request_id", "_ord")
     while not undecided.isEmpty():
         open_checks = checks.join(undecided.select("request_id"), "request_id", "left_semi")
-        contenders = produces.join(open_checks.select(*KEY).distinct(), KEY, "left_semi")
-        status = contenders.join(undecided.select("request_id", F.lit(UNDECIDED).alias("_u")), "request_id", "left")
-        if accepted:
-            status = status.join(
-                _union(accepted).select("request_id", F.lit(ACCEPTED).alias("_a")), "request_id", "left"
-            )
-            st = F.coalesce(F.col("_a"), F.col("_u"))
-        else:
-            st = F.col("_u")
-        per_name = status.groupBy(*KEY).agg(
-            F.min(F.when(st == ACCEPTED, F.col("_ord"))).alias("_amin"),
-            F.min(F.when(st == UNDECIDED, F.col("_ord"))).alias("_umin"),
-        )
-        seen = open_checks.join(per_name, KEY, "left").groupBy("request_id").agg(
-            F.max(F.coalesce(F.col("_amin") < F.col("_ord"), F.lit(False))).alias("_blocked"),
-            F.max(F.coalesce(F.col("_umin") < F.col("_ord"), F.lit(False))).alias("_waiting"),
-        )
-        verdict = undecided.join(seen, "request_id", "left").select(
-            "request_id", "_ord",
-            F.when(F.coalesce(F.col("_blocked"), F.lit(False)), F.lit(REJECTED))
-            .when(~F.coalesce(F.col("_waiting"), F.lit(False)), F.lit(ACCEPTED))
-            .otherwise(F.lit(UNDECIDED))
-            .alias("st"),
+        # Requests accepted before the last round have rejected all they stand against.
+        claims = produces.join(open_checks.select(*KEY).distinct(), KEY, "left_semi").join(
+            last.where(F.col("st") != REJECTED).select("request_id", "st"), "request_id"
+        ).select(*KEY, F.struct("_ord", "request_id").alias("_by"), "st")
+        st = F.when(F.col("blocked"), REJECTED).when(F.col("waiting"), UNDECIDED).otherwise(ACCEPTED)
+        verdicts = undecided.join(_claims_before(open_checks, claims), "request_id", "left").select(
+            "request_id", "_ord", st.alias("st"), F.when(st == UNDECIDED, F.col("to")).alias("to"), F.lit(False).alias("same")
         )
-        verdict = materialize(verdict, "requests-state")
-        decided.append(verdict.where(F.col("st") != UNDECIDED))
-        accepted.append(verdict.where(F.col("st") == ACCEPTED).select("request_id"))
-        undecided = verdict.where(F.col("st") == UNDECIDED).select("request_id", "_ord")
+        last = _union(_follow(materialize(verdicts, "requests-state"))).select("request_id", "_ord", "st")
+        decided.append(last.where(F.col("st") != UNDECIDED))
+        undecided = last.where(F.col("st") == UNDECIDED).select("request_id", "_ord")
     return _union(decided)
 
 

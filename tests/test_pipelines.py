@@ -1,12 +1,15 @@
 """Storage ingest and merge/split against the one-at-a-time model."""
 
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
+from assetflow.plans import merge_split as merge_split_module
 from assetflow.plans.ingest import add_storage, validate_records
 from assetflow.plans.merge_split import merge_split
+from assetflow.session import materialize
 from assetflow.sources.schemas import SCHEMAS
 from tests import sequential_model as model
 
@@ -83,6 +86,32 @@ def test_merge_split_conflict_chain(spark, out_dir):
     assert [got[i].status for i in range(1, 8)] == ["Success", "Failed"] * 3 + ["Success"]
 
 
+def _same_as_model(spark, rows, out_dir):
+    got = merge_split(_requests(spark, rows), spark.createDataFrame([], SCHEMAS["warehouse_storages"]), out_dir).collect()
+    expected = model.merge_split([r[:5] for r in rows], set(), 0)
+    assert {r.request_id: (r.status, r.description, r.identifier, r.child_error, r.entity_ids) for r in got} == expected
+    return got
+
+
+def test_a_long_chain_takes_few_rounds(spark, out_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(merge_split_module, "materialize", lambda df, name: steps.append(name) or materialize(df, name))
+    child = lambda name: json.loads(_doc("P1", name))
+    rows = [(i, "split", [100], json.dumps([child(f"n{i}"), child(f"n{i + 1}")]), "", None) for i in range(1, 1001)]
+    got = _same_as_model(spark, rows, out_dir)
+    assert sum(r.status == "Success" for r in got) == 500
+    assert steps.count("requests-chains") <= 11 and steps.count("requests-state") == 2
+
+
+def test_requests_that_share_many_names(spark, out_dir):
+    draw, rows = random.Random(4), []
+    for i in range(1, 161):
+        names = draw.sample(range(70), draw.choice([2, 2, 3]))
+        children = [json.loads(_doc(draw.choice(["P1", "P1", "P2"]), f"n{n}")) for n in names]
+        rows.append((i, "split", [100], json.dumps(children), f"n{names[0]}" if i % 7 == 0 else "", None))
+    _same_as_model(spark, rows, out_dir)
+
+
 def test_merge_split_excluded_name_and_odd_children(spark, out_dir):
     warehouse = spark.createDataFrame(
         [(1, "P1", "taken", False, None, 1, 1.0, None, None, None, None)], SCHEMAS["warehouse_storages"]
