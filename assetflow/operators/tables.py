@@ -9,15 +9,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Table property with the names of the columns that were declared ``NOT NULL``.
+REQUIRED = "required"
 
 
 def create_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:
     """Drop table ``name`` if it exists, then create it with column DDL ``ddl`` at ``location``.
 
-    ``VARCHAR(n)`` columns are length-checked by Spark on every write.
+    ``VARCHAR(n)`` columns are length-checked by Spark on every write. Spark forgets the
+    ``NOT NULL`` of Parquet tables, so the table property ``required`` keeps the names of
+    these columns, and :func:`insert_rows` checks them.
     """
+    required = ",".join(f.name for f in StructType.fromDDL(ddl) if not f.nullable)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}' TBLPROPERTIES ('{REQUIRED}' = '{required}')")
+
+
+def required_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns of table ``name`` that were declared ``NOT NULL``."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == REQUIRED).first()
+    return [c for c in found["value"].split(",") if c] if found else []
 
 
 def align_to(df: DataFrame, target: DataFrame) -> DataFrame:
@@ -32,9 +45,13 @@ def align_to(df: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def insert_rows(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Append ``rows`` to table ``name`` matching columns by name; returns the table afterwards."""
-    target = spark.table(name)
-    align_to(rows, target).write.insertInto(name)
+    """Append ``rows`` to table ``name`` matching columns by name; returns the table afterwards.
+
+    A NULL in a column declared ``NOT NULL`` is an error, and nothing is appended.
+    """
+    missing = lambda c: F.raise_error(F.lit(f"NULL in column {c} of table {name}, which is declared NOT NULL"))
+    aligned = align_to(rows, spark.table(name))
+    aligned.withColumns({c: F.coalesce(c, missing(c)) for c in required_columns(spark, name)}).write.insertInto(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
