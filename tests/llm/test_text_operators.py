@@ -70,6 +70,28 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_of_drifting_copies(spark):
+    """Groups in which most copies are too far from the first one, but linked through others."""
+    rows = []
+    for group, step in ((0, 3), (1, 7), (2, 40)):  # the copies of the last group are all too different
+        text = words(240, 50 + group)
+        for n in range(40):
+            rows.append(edit(text, step, 1000 * group + n))
+            text = rows[-1] if group < 2 else text
+    sets, root = [shingles(t) for t in rows], list(range(len(rows)))
+    for _ in range(len(rows)):
+        before = list(root)
+        for a in range(len(rows)):
+            for b in range(a):
+                if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+        if before == root:
+            break
+    docs = spark.createDataFrame(random.Random(1).sample(list(enumerate(rows)), len(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == root and 40 < len(set(root)) < 120
+
+
 def test_repeated_passages_match_brute_force(docs, texts, empty):
     size, data = repeats.LENGTH, {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(d[k : k + size] for d in data.values() for k in range(len(d) - size + 1))
