@@ -43,11 +43,6 @@ def char_length(c: Column | str) -> Column:
     return F.char_length(_col(c))
 
 
-def is_unsigned_decimal(c: Column | str) -> Column:
-    """True when the text is an unsigned decimal; NULL stays NULL."""
-    return _col(c).rlike(UNSIGNED_DECIMAL_RE)
-
-
 def gb_to_bytes(c: Column | str) -> Column:
     """Gigabyte text to bytes as a double; NULL unless the text is an unsigned decimal.
 
@@ -94,16 +89,6 @@ def from_epoch_ms(c: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", _col(c), F.expr(_EPOCH_NTZ))
 
 
-def epoch_ms_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace zone-less timestamp columns by epoch milliseconds, keeping NULLs."""
-    return df.select(*[epoch_ms(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def timestamp_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace epoch-millisecond columns by zone-less timestamps, keeping NULLs."""
-    return df.select(*[from_epoch_ms(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def run_time(as_of: dt.datetime | None = None) -> dt.datetime:
     """The one time used for a whole batch: ``as_of`` if given, else read once now (UTC wall time)."""
     if as_of is not None:

@@ -80,12 +80,6 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_col: str = "n") -> Data
     )
 
 
-def string_agg_sorted(values: Column, sep: str = ",") -> Column:
-    """Aggregate: distinct non-null values sorted by code point and joined by ``sep``; NULL if none."""
-    joined = F.array_join(F.array_sort(F.collect_set(values)), sep)
-    return F.when(joined != "", joined)
-
-
 def last_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per key: the one with the highest ``order`` value (ties: any)."""
     others = [c for c in df.columns if c not in keys]
