@@ -113,16 +113,17 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, block_vectors: int
 
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``; other columns are ignored.
     Vectors that are null or zero or hold a null or a non-finite number, and those
-    without a label, link with nothing. Equal vectors are one class, counted as often as
-    they occur. Returns ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
+    without a label, link with nothing, and so do vectors of different lengths. Equal
+    vectors are one class, counted as often as they occur. Returns ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     length = F.sqrt(F.aggregate("numbers", F.lit(0.0), lambda s, x: s + x * x))
     sound = F.forall("numbers", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    of_size = F.concat_ws(" ", F.size("numbers"), F.col("label").cast("string"))
     usable = (
         vectors.select("vec_id", "label", numbers.alias("numbers")).where(sound & F.col("label").isNotNull())
         .withColumn("length", length).where("length > 0")
-        .select("vec_id", "label", F.transform("numbers", lambda x: x / F.col("length")).alias("unit"))
+        .select("vec_id", of_size.alias("label"), F.transform("numbers", lambda x: x / F.col("length")).alias("unit"))
     )
     classes = materialize(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     share = max(block_vectors, -(-classes.count() // MOST_CENTRES))

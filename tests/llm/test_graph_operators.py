@@ -40,6 +40,12 @@ def test_vector_links_match_brute_force(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_other_lengths_are_apart(spark):
+    rows = [(1, [1.0, 0.0], 5), (2, [1.0, 0.0, 0.0], 5), (3, [2.0, 0.01], 5), (4, [3.0], 5), (5, [1.0, 0.0, 0.1], 5), (6, [1.0, 0.0], 52)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (0, 4), 5: (1, 2), 6: (0, 6)}
+
+
 def test_threads_from_nested_quotes(spark):
     mail = [
         (1, "Shall we meet?\nTomorrow at ten."), (2, "Shall we meet?\nTomorrow at ten."),
@@ -61,3 +67,10 @@ def test_replies_that_quote_parts_of_messages(spark):
     mail += [(10 + i, "Thanks.\n> Third point." if i == 3 else "Thanks.") for i in range(40)] + [(60, "> Thanks.\n> > Third point.\nWelcome.")]
     rows = {r.message_id: r.parent_id for r in link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()}
     assert [rows[i] for i in range(1, 8)] == [None, None, 1, 1, 2, 1, 3] and rows[13] == 2 and rows[60] == 13
+
+
+def test_own_lines_stay_as_written(spark):
+    code = "Code:\n\n    if x:\n        y()\n\n  end"  # made up for the test
+    mail = [(1, "\n \n" + code + " \n\n"), (2, "> Code:\n>\n>     if x:\n>         y()\n>\n>   end\n\n  1. Fine\n\n> > older\n  2. Good\x02")]
+    rows = {r.message_id: (r.parent_id, r.text) for r in link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert rows == {1: (None, code), 2: (1, "  1. Fine\n\n  2. Good\x02")}
