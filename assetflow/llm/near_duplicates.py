@@ -10,8 +10,9 @@ signature rules out those that are clearly less similar.
 
 Documents with equal sets are one class from the start. In a bucket of classes that
 share a key, all are first compared with one of them; only classes that this leaves
-outside its component are compared with the rest. So large groups of near copies cost a
-row per member, not per pair, and no bucket is capped.
+outside its component are compared with the rest, each pair in the first bucket that it
+shares. So large groups of near copies cost a row per member, not per pair, and no bucket
+is capped.
 """
 
 from __future__ import annotations
@@ -66,6 +67,25 @@ def differing_symbols(a: list[Column], b: list[Column]) -> Column:
     return total
 
 
+def at_first_shared_key(key: Column, a: list[Column], b: list[Column]) -> Column:
+    """Whether ``key`` is the first of the keys that two signatures share.
+
+    ``a`` and ``b`` are their chunks. Signatures share a key of the first chunk in which at
+    most one symbol differs: the one without that symbol, or all four if none differs.
+    """
+    def differing(x: Column) -> Column:
+        for bits in (8, 4, 2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
+        return F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001)))
+
+    place = F.shiftright(key, 48)
+    return F.coalesce(*(
+        F.when(left == right, place == CHUNK * i)
+        .when(differing(left.bitwiseXOR(right)) == 1, F.floor(place / CHUNK) == i)
+        for i, (left, right) in enumerate(zip(a, b))
+    ))
+
+
 def most_differing(percent: int) -> int:
     """The symbols in which sets of that similarity may differ: the mean and 4.5 deviations."""
     chance = (1 - percent / 100) * 15 / 16
@@ -93,15 +113,15 @@ def sketch(docs: DataFrame) -> DataFrame:
                 high.append(int(np.bitwise_xor.reduce(mix(hashes)).view(np.int64)) if len(hashes) else 0)
                 low.append(int(hashes.sum().view(np.int64)) if len(hashes) else 0)
                 values = signature(hashes) if len(hashes) else None
-                signatures.append(None if values is None else (values[:SYMBOLS] & np.uint64(0xFFFF)).astype(np.uint16).tobytes())
+                signatures.append(None if values is None else (values[:SYMBOLS] & np.uint64(0xFFFF)).astype(np.uint16).view(np.int64))
                 packed.append(None if values is None else packed_symbols(values))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "set_high": pa.array(high, pa.int64()),
-                "set_low": pa.array(low, pa.int64()), "signature": pa.array(signatures, pa.binary()),
+                "set_low": pa.array(low, pa.int64()), "signature": pa.array(signatures, pa.list_(pa.int64())),
                 "packed": pa.array(packed, pa.list_(pa.int64())),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_high long, set_low long, signature binary, packed array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_high long, set_low long, signature array<long>, packed array<long>")
 
 
 def keyed(classes: DataFrame) -> DataFrame:
@@ -109,7 +129,7 @@ def keyed(classes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                symbols = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(len(batch), SYMBOLS)
+                symbols = batch["signature"].flatten().to_numpy().view(np.uint16).reshape(len(batch), SYMBOLS)
                 keys = index_keys(symbols)
                 each = lambda name: pa.array(np.repeat(batch[name].to_numpy(), keys.shape[1]))
                 yield pa.record_batch({"key": pa.array(keys.ravel()), "id": each("id"), "size": each("size")})
@@ -180,18 +200,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     placed = placed.where("id != other")
     words = lambda name: [F.col("first.packed")[i].alias(f"{name}{i}") for i in range(WORDS)]
+    chunks = lambda name: [F.col("first.signature")[i].alias(f"{name}{i}") for i in range(CHUNKS)]
+    columns = lambda name, count: [F.col(f"{name}{i}") for i in range(count)]
     outside = placed.where("root != first_root").select("key", "id", "size", "root")
     unsettled = outside.select("key").distinct()
     rest = placed.join(unsettled, "key", "left_semi").select(
-        F.col("key").alias("key2"), F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("root").alias("root2")
+        F.col("key").alias("key2"), F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("root").alias("root2"),
+        (F.col("root") != F.col("first_root")).alias("outside2"),
     )
-    outside = materialize(outside.join(classes.select("id", *words("a")), "id"), "outside")
-    rest = materialize(rest.join(classes.select(F.col("id").alias("id2"), *words("b")), "id2"), "rest")
-    differ = differing_symbols([F.col(f"a{i}") for i in range(WORDS)], [F.col(f"b{i}") for i in range(WORDS)])
+    outside = materialize(outside.join(classes.select("id", *words("a"), *chunks("c")), "id"), "outside")
+    rest = materialize(rest.join(classes.select(F.col("id").alias("id2"), *words("b"), *chunks("d")), "id2"), "rest")
+    differ = differing_symbols(columns("a", WORDS), columns("b", WORDS))
+    once = at_first_shared_key(F.col("key"), columns("c", CHUNKS), columns("d", CHUNKS)) & (~F.col("outside2") | (F.col("id") < F.col("id2")))
     crossing = outside.join(rest, (
         (F.col("key") == F.col("key2")) & (F.col("root") != F.col("root2"))
-        & alike(F.col("size"), F.col("size2")) & (differ <= most_differing(percent))
-    )).select(F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("other")).distinct()
+        & alike(F.col("size"), F.col("size2")) & once & (differ <= most_differing(percent))
+    )).select(F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("other"))
     more = confirm(crossing, docs, percent)
     roots = connected_components(links.union(more))
     leaders = classes.select("set_high", "set_low", F.col("id").alias("node")).join(roots, "node", "left")
