@@ -17,6 +17,7 @@ is capped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -210,6 +211,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     outside = materialize(outside.join(classes.select("id", *words("a"), *chunks("c")), "id"), "outside")
     rest = materialize(rest.join(classes.select(F.col("id").alias("id2"), *words("b"), *chunks("d")), "id2"), "rest")
+    # Columns that are never null spare the join below a null check per operation.
+    never_null = lambda df: df.select(*(F.coalesce(c, F.lit(0)).alias(c) if re.fullmatch(r"[abcd]\d+", c) else c for c in df.columns))
+    outside, rest = never_null(outside), never_null(rest)
     differ = differing_symbols(columns("a", WORDS), columns("b", WORDS))
     once = at_first_shared_key(F.col("key"), columns("c", CHUNKS), columns("d", CHUNKS)) & (~F.col("outside2") | (F.col("id") < F.col("id2")))
     crossing = outside.join(rest, (
