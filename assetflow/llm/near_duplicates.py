@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,40 +52,49 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return mix(lowest)
 
 
-def packed_symbols(values: np.ndarray) -> np.ndarray:
-    """The lowest four bits of every value, sixteen to a 64-bit number."""
-    low = (values & np.uint64(15)).astype(np.uint8)
-    return (low[::2] | low[1::2] << 4).view(np.int64)
+def bit_planes(values: np.ndarray, bits: int) -> np.ndarray:
+    """The lowest ``bits`` bits of every value, turned over: first the lowest bit of all, then the next.
+
+    Each plane is filled up to whole 64-bit numbers.
+    """
+    planes = np.zeros((bits, -(-len(values) // 64) * 64), np.uint8)
+    planes[:, : len(values)] = (values >> np.arange(bits, dtype=np.uint64)[:, None]) & np.uint64(1)
+    return np.packbits(planes, axis=1, bitorder="little").view(np.int64).ravel()
+
+
+def symbols_of(planes: np.ndarray) -> np.ndarray:
+    """The symbols of signatures, from one row of 16 planes each."""
+    bits = np.unpackbits(planes.view(np.uint8).reshape(len(planes), 16, 8), axis=2, bitorder="little", count=SYMBOLS)
+    symbols = np.zeros((len(planes), SYMBOLS), np.uint16)
+    for bit in range(16):
+        symbols |= bits[:, bit].astype(np.uint16) << bit
+    return symbols
+
+
+def differing(a: list[Column], b: list[Column]) -> Column:
+    """A number with a bit for each of up to 64 symbols, set if they differ; ``a`` and ``b`` hold a plane each."""
+    return reduce(Column.bitwiseOR, (left.bitwiseXOR(right) for left, right in zip(a, b)))
 
 
 def differing_symbols(a: list[Column], b: list[Column]) -> Column:
-    """In how many four-bit symbols two packed signatures differ."""
-    total = F.lit(0)
-    for left, right in zip(a, b):
-        bits = left.bitwiseXOR(right)
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+    """In how many four-bit symbols two longer signatures differ."""
+    groups = WORDS // 4
+    return reduce(Column.__add__, (F.bit_count(differing(a[i::groups], b[i::groups])) for i in range(groups)))
 
 
-def at_first_shared_key(key: Column, a: list[Column], b: list[Column]) -> Column:
-    """Whether ``key`` is the first of the keys that two signatures share.
+def at_first_shared_key(chunk: Column, leading: Column, a: list[Column], b: list[Column]) -> Column:
+    """Whether a key that two signatures share is the first such key.
 
-    ``a`` and ``b`` are their chunks. Signatures share a key of the first chunk in which at
-    most one symbol differs: the one without that symbol, or all four if none differs.
+    They share a key of every chunk in which at most one symbol differs: the one without
+    that symbol, or all four if none differs. ``chunk`` has the lowest bit of the key's
+    chunk set, ``leading`` says whether the key leaves out the first symbol of its chunk.
     """
-    def differing(x: Column) -> Column:
-        for bits in (8, 4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
-        return F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001)))
-
-    place = F.shiftright(key, 48)
-    return F.coalesce(*(
-        F.when(left == right, place == CHUNK * i)
-        .when(differing(left.bitwiseXOR(right)) == 1, F.floor(place / CHUNK) == i)
-        for i, (left, right) in enumerate(zip(a, b))
-    ))
+    each = lambda digit: F.lit(int(digit * CHUNKS, 16))
+    differ = differing(a, b)
+    pairs = differ.bitwiseAND(each("5")) + F.shiftright(differ, 1).bitwiseAND(each("5"))
+    counts = pairs.bitwiseAND(each("3")) + F.shiftright(pairs, 2).bitwiseAND(each("3"))
+    shared = F.bitwise_not(F.shiftright(counts, 1).bitwiseOR(F.shiftright(counts, 2))).bitwiseAND(each("1"))
+    return (shared.bitwiseAND(-shared) == chunk) & (leading | (differ.bitwiseAND(chunk * 15) != 0))
 
 
 def most_differing(percent: int) -> int:
@@ -114,8 +124,8 @@ def sketch(docs: DataFrame) -> DataFrame:
                 high.append(int(np.bitwise_xor.reduce(mix(hashes)).view(np.int64)) if len(hashes) else 0)
                 low.append(int(hashes.sum().view(np.int64)) if len(hashes) else 0)
                 values = signature(hashes) if len(hashes) else None
-                signatures.append(None if values is None else (values[:SYMBOLS] & np.uint64(0xFFFF)).astype(np.uint16).view(np.int64))
-                packed.append(None if values is None else packed_symbols(values))
+                signatures.append(None if values is None else bit_planes(values[:SYMBOLS], 16))
+                packed.append(None if values is None else bit_planes(values, 4))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "set_high": pa.array(high, pa.int64()),
                 "set_low": pa.array(low, pa.int64()), "signature": pa.array(signatures, pa.list_(pa.int64())),
@@ -130,8 +140,7 @@ def keyed(classes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                symbols = batch["signature"].flatten().to_numpy().view(np.uint16).reshape(len(batch), SYMBOLS)
-                keys = index_keys(symbols)
+                keys = index_keys(symbols_of(batch["signature"].flatten().to_numpy().reshape(len(batch), 16)))
                 each = lambda name: pa.array(np.repeat(batch[name].to_numpy(), keys.shape[1]))
                 yield pa.record_batch({"key": pa.array(keys.ravel()), "id": each("id"), "size": each("size")})
 
@@ -201,21 +210,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     placed = placed.where("id != other")
     words = lambda name: [F.col("first.packed")[i].alias(f"{name}{i}") for i in range(WORDS)]
-    chunks = lambda name: [F.col("first.signature")[i].alias(f"{name}{i}") for i in range(CHUNKS)]
+    planes = lambda name: [F.col("first.signature")[i].alias(f"{name}{i}") for i in range(16)]
     columns = lambda name, count: [F.col(f"{name}{i}") for i in range(count)]
-    outside = placed.where("root != first_root").select("key", "id", "size", "root")
+    outside = placed.where("root != first_root").select(
+        "key", "id", "size", "root", F.expr(f"shiftleft(1L, cast((key >> 48) div {CHUNK} * {CHUNK} as int))").alias("chunk"),
+        F.expr(f"(key >> 48) % {CHUNK} = 0").alias("leading"),
+    )
     unsettled = outside.select("key").distinct()
     rest = placed.join(unsettled, "key", "left_semi").select(
         F.col("key").alias("key2"), F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("root").alias("root2"),
         (F.col("root") != F.col("first_root")).alias("outside2"),
     )
-    outside = materialize(outside.join(classes.select("id", *words("a"), *chunks("c")), "id"), "outside")
-    rest = materialize(rest.join(classes.select(F.col("id").alias("id2"), *words("b"), *chunks("d")), "id2"), "rest")
+    outside = materialize(outside.join(classes.select("id", *words("a"), *planes("c")), "id"), "outside")
+    rest = materialize(rest.join(classes.select(F.col("id").alias("id2"), *words("b"), *planes("d")), "id2"), "rest")
     # Columns that are never null spare the join below a null check per operation.
-    never_null = lambda df: df.select(*(F.coalesce(c, F.lit(0)).alias(c) if re.fullmatch(r"[abcd]\d+", c) else c for c in df.columns))
+    never_null = lambda df: df.select(*(F.coalesce(c, F.lit(0)).alias(c) if re.fullmatch(r"[abcd]\d+|chunk", c) else c for c in df.columns))
     outside, rest = never_null(outside), never_null(rest)
     differ = differing_symbols(columns("a", WORDS), columns("b", WORDS))
-    once = at_first_shared_key(F.col("key"), columns("c", CHUNKS), columns("d", CHUNKS)) & (~F.col("outside2") | (F.col("id") < F.col("id2")))
+    once = at_first_shared_key(F.col("chunk"), F.col("leading"), columns("c", 16), columns("d", 16)) & (~F.col("outside2") | (F.col("id") < F.col("id2")))
     crossing = outside.join(rest, (
         (F.col("key") == F.col("key2")) & (F.col("root") != F.col("root2"))
         & alike(F.col("size"), F.col("size2")) & once & (differ <= most_differing(percent))
