@@ -30,55 +30,95 @@ MOST_CENTRES = 4096
 #: Node pairs of at most this many vector pairs are compared directly.
 DIRECT = 1 << 18
 
+#: So many centres are compared with others in one matrix product.
+CENTRES_AT_ONCE = 128
+
+#: How far a distance computed from a product of unit vectors may be off.
+ROUNDING = 1e-7
+
 
 @dataclass
 class Node:
-    """A centre, the radius that covers its members, and how the next level divides them."""
+    """A centre (row number), the radius that covers its members, and the reach of its level."""
 
-    centre: np.ndarray
+    centre: int
     radius: float
     members: np.ndarray
     reach: float
 
     def children(self, vectors: np.ndarray) -> list[Node]:
-        """Nodes of half the reach; the first keeps this node's centre, as levels are nested."""
-        left, found = self.members, []
+        """Nodes of half the reach; the first keeps this node's centre, as levels are nested.
+
+        Each further centre is a member that no centre before it covers. The distances of
+        several possible centres are computed at once.
+        """
+        reach = self.reach / 2
+        left = np.concatenate([[self.centre], self.members[self.members != self.centre]])
+        found = []
         while len(left):
-            centre = self.centre if not found else vectors[left[0]]
-            distance = np.linalg.norm(vectors[left] - centre, axis=1)
-            near = distance <= self.reach / 2
-            if near.any():
-                found.append(Node(centre, float(distance[near].max()), left[near], self.reach / 2))
-            left = left[~near]
+            away = distances(vectors[left], vectors[left[:CENTRES_AT_ONCE]])
+            near = away <= reach
+            near[np.arange(near.shape[1]), np.arange(near.shape[1])] = True
+            chosen = []
+            for i in range(near.shape[1]):
+                if not near[i, chosen].any():
+                    chosen.append(i)
+            first = near[:, chosen].argmax(axis=1)
+            covered = near[:, chosen].any(axis=1)
+            rows = np.flatnonzero(covered)
+            rows = rows[np.argsort(first[rows], kind="stable")]
+            for i, own in zip(chosen, np.split(rows, np.cumsum(np.bincount(first[rows], minlength=len(chosen)))[:-1])):
+                found.append(Node(int(left[i]), float(away[own, i].max()), left[own], reach))
+            left = left[~covered]
         return found
 
 
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distance of every unit vector of ``a`` to every one of ``b``, to about ``ROUNDING``."""
+    return np.sqrt(np.maximum(0, 2 - 2 * a @ b.T))
+
+
 def root(vectors: np.ndarray) -> Node:
     """The top of the cover tree of unit vectors."""
-    return Node(vectors[0], float(np.linalg.norm(vectors - vectors[0], axis=1).max()), np.arange(len(vectors)), 2.0)
+    return Node(0, float(distances(vectors, vectors[:1]).max()), np.arange(len(vectors)), 2.0)
 
 
 def similar_pairs(a: np.ndarray, b: np.ndarray, cosine: float):
-    """Yields arrays of row numbers of unit vectors ``a`` and ``b`` with at least that cosine."""
+    """Yields arrays of row numbers of unit vectors ``a`` and ``b`` with at least that cosine.
+
+    Cosines come from matrix products. Where one is as good as equal to the limit, it is
+    computed again for the pair alone, so no link depends on which other vectors are near.
+    """
     if not len(a) or not len(b):
         return
-    limit = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
+    limit = np.sqrt(max(0.0, 2 - 2 * cosine)) + 3 * ROUNDING
     waiting = [([root(a)], [root(b)])]
     while waiting:
         left, right = waiting.pop()
-        centres, radii = np.stack([n.centre for n in right]), np.array([n.radius for n in right])
-        for node in left:
-            close = np.flatnonzero(np.linalg.norm(centres - node.centre, axis=1) <= node.radius + radii + limit)
-            if not len(close):
-                continue
-            others = np.concatenate([right[i].members for i in close])
-            if len(node.members) * len(others) <= DIRECT or node.reach < 1e-3:
-                for start in range(0, len(node.members), max(1, DIRECT // len(others))):
-                    own = node.members[start : start + max(1, DIRECT // len(others))]
-                    i, j = np.nonzero(np.einsum("id,jd->ij", a[own], b[others]) >= cosine)
-                    yield own[i], others[j]
-            else:
-                waiting.append((node.children(a), [c for i in close for c in right[i].children(b)]))
+        radii = np.array([n.radius for n in right])
+        centres = b[[n.centre for n in right]]
+        below = {}
+        for start in range(0, len(left), CENTRES_AT_ONCE):
+            nodes = left[start : start + CENTRES_AT_ONCE]
+            away = distances(a[[n.centre for n in nodes]], centres)
+            for node, row in zip(nodes, away):
+                close = np.flatnonzero(row <= node.radius + radii + limit)
+                if not len(close):
+                    continue
+                others = np.concatenate([right[i].members for i in close])
+                if len(node.members) * len(others) <= DIRECT or node.reach < 1e-3:
+                    for first in range(0, len(node.members), max(1, DIRECT // len(others))):
+                        own = node.members[first : first + max(1, DIRECT // len(others))]
+                        product = a[own] @ b[others].T
+                        i, j = np.nonzero(np.abs(product - cosine) < 1e-9)
+                        product[i, j] = np.einsum("id,id->i", a[own[i]], b[others[j]])
+                        i, j = np.nonzero(product >= cosine)
+                        yield own[i], others[j]
+                else:
+                    for i in close:
+                        if i not in below:
+                            below[i] = right[i].children(b)
+                    waiting.append((node.children(a), [c for i in close for c in below[i]]))
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -134,16 +174,16 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, block_vectors: int
         centres.setdefault(label, []).append(unit)
     shared = vectors.sparkSession.sparkContext.broadcast({k: np.array(v) for k, v in centres.items()})
 
-    def distances(batches):
+    def place(batches):
         for batch in batches:
             for label, group in batch.groupby("label"):
                 there = shared.value.get(label)
                 units = np.stack(group["unit"].to_numpy())
-                away = np.sqrt(np.maximum(0, 2 - 2 * units @ there.T)) if there is not None else np.zeros((len(units), 1))
+                away = distances(units, there) if there is not None else np.zeros((len(units), 1))
                 yield group.assign(centre=away.argmin(axis=1), away=list(away))
 
     schema = StructType(classes.schema.fields + [StructField("centre", IntegerType()), StructField("away", ArrayType(DoubleType()))])
-    placed = materialize(classes.mapInPandas(distances, schema), "placed")
+    placed = materialize(classes.mapInPandas(place, schema), "placed")
     radii = placed.groupBy("label", "centre").agg(F.max(F.col("away")[F.col("centre")]).alias("radius")).withColumnsRenamed({"label": "of_label", "centre": "block"})
     limit = float(np.sqrt(2 - 2 * cosine)) + 1e-6
     rows = placed.join(F.broadcast(radii), F.col("label") == F.col("of_label")).where(F.element_at("away", F.col("block") + 1) <= F.col("radius") + limit)

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from assetflow.llm import similar_vectors
 from assetflow.llm.components import connected_components
 from assetflow.llm.quotations import link_replies
 from assetflow.llm.similar_vectors import link_vectors
@@ -46,6 +48,18 @@ def test_vectors_of_other_lengths_are_apart(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (0, 4), 5: (1, 2), 6: (0, 6)}
 
 
+@pytest.mark.parametrize("direct", [16, 1 << 18])
+@pytest.mark.parametrize("spread", [0, 1e-9, 1e-4, 0.05, 0.3])
+def test_traversal_finds_the_pairs_of_brute_force(monkeypatch, direct, spread):
+    monkeypatch.setattr(similar_vectors, "DIRECT", direct)
+    random_numbers = np.random.default_rng(1)
+    vectors = random_numbers.normal(size=(9, 12))[random_numbers.integers(0, 9, 150)] + random_numbers.normal(size=(150, 12)) * spread
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    for cosine in (0.5, 0.98):
+        found = [pair for i, j in similar_vectors.similar_pairs(vectors[:70], vectors, cosine) for pair in zip(i.tolist(), j.tolist())]
+        assert sorted(found) == [tuple(pair) for pair in np.argwhere(vectors[:70] @ vectors.T >= cosine).tolist()]
+
+
 def test_threads_from_nested_quotes(spark):
     mail = [
         (1, "Shall we meet?\nTomorrow at ten."), (2, "Shall we meet?\nTomorrow at ten."),
