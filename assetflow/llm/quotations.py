@@ -17,7 +17,7 @@ from assetflow.session import materialize
 
 QUOTE = r"^(\s*>)+"
 
-#: So many of the latest earlier messages with a quoted passage are compared.
+#: So many of the latest earlier messages with a quoted passage are compared at first.
 RECENT = 16
 
 #: Begins a passage while the lines of a message are joined.
@@ -87,16 +87,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(parsed: DataFrame) -> DataFrame:
-    """For every reply, the latest earlier messages with each of the quoted keys.
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Quoted keys (kind 0) and the messages with them (kind 1), each with the ``number`` of
+    messages that hold its hash up to there.
 
     Messages and quotations stand in one order, by hash and id, dealt out in ranges, so a
     passage that a large part of all messages share is spread over many tasks. Messages
     with a hash are numbered in that order; what the ranges before hold is added from one
-    row per range. A quotation then looks up the last ``RECENT`` numbers before it.
+    row per range. ``passage`` and ``line`` tell what a quoted key is a hash of.
     """
-    marks = parsed.select(F.explode("keys").alias("hash"), "message_id", F.lit(1).alias("kind")).distinct()
-    asks = parsed.select(F.explode("quoted_keys").alias("hash"), "message_id", F.lit(0).alias("kind")).distinct()
+    marks = parsed.select(F.explode("keys").alias("hash"), "message_id", F.lit(1).alias("kind"), F.lit(0).alias("passage"), F.lit(0).alias("line")).distinct()
+    among = lambda hashes: F.array_contains(hashes, F.col("hash")).cast("int")
+    asks = parsed.select(F.explode("quoted_keys").alias("hash"), "message_id", F.lit(0).alias("kind"), "quoted", "quoted_lines")
+    asks = asks.select("hash", "message_id", "kind", among("quoted").alias("passage"), among("quoted_lines").alias("line")).distinct()
     ordered = materialize(marks.union(asks).repartitionByRange("hash", "message_id", "kind").withColumn("part", F.spark_partition_id()), "quotations")
     earlier = Window.partitionBy("part", "hash").orderBy("message_id", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edges = ordered.groupBy("part").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
@@ -105,22 +108,58 @@ def _candidates(parsed: DataFrame) -> DataFrame:
     before = edges.join(F.broadcast(ends), (F.col("first") == F.col("from_hash")) & (F.col("from_part") < F.col("part")))
     before = before.groupBy("part", F.col("first").alias("hash")).agg(F.sum("held").alias("held"))
     numbered = ordered.withColumn("here", F.sum("kind").over(earlier)).join(F.broadcast(before), ["part", "hash"], "left")
-    numbered = materialize(numbered.select("hash", "message_id", "kind", (F.col("here") + F.coalesce("held", F.lit(0))).alias("number")), "numbered")
-    places = F.sequence(F.greatest(F.lit(1), F.col("number") - RECENT + 1), "number")
-    wanted = numbered.where("kind = 0 and number > 0").select("hash", "message_id", F.explode(places).alias("number"))
-    held = numbered.where("kind = 1").select("hash", "number", F.col("message_id").alias("original"))
-    return wanted.join(held, ["hash", "number"]).select("message_id", "original").distinct()
+    return materialize(numbered.select("hash", "message_id", "kind", "passage", "line", (F.col("here") + F.coalesce("held", F.lit(0))).alias("number")), "numbered")
+
+
+def _can_win() -> Column:
+    """Whether a message with this quoted key, not compared yet, can beat the best match.
+
+    A message that shares ``n`` of the quoted passages holds one of the rarest, if only
+    fewer than ``n`` are more frequent. So the better the match, the fewer keys are left to
+    look at, and for a draw only messages after it count.
+    """
+    shared, lines = F.col("match.shared"), F.col("match.lines")
+    missing, later = F.col("quoted") - shared, F.col("next") > F.col("match.original")
+    passage, line = F.col("passage") == 1, F.col("line") == 1
+    more = (passage & (F.col("nth_passage") <= missing)) | (line & (F.col("passages") < missing))
+    equal = (passage & (F.col("nth_passage") <= missing + 1)) | (line & (F.col("passages") <= missing))
+    more_lines = line & (F.col("nth_line") <= F.col("all_lines") - lines)
+    equal_lines = line & (F.col("nth_line") <= F.col("all_lines") - lines + 1)
+    return more | F.when(shared > 0, equal & later).otherwise(more_lines | (equal_lines & later))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """``message_id`` and ``parent_id`` of every reply to a known message."""
+    """``message_id`` and ``parent_id`` of every reply to a known message.
+
+    The latest messages with each quoted key are compared first. Where an older one could
+    still be a better match, more of them follow, four times as many in every round.
+    """
+    numbered = _numbered(parsed)
+    held = numbered.where("kind = 1").select("hash", "number", F.col("message_id").alias("original"))
+    reply = Window.partitionBy("message_id")
+    rarest = reply.orderBy("number", "hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    going = numbered.where("kind = 0").select(
+        "message_id", "hash", "number", "passage", "line", F.sum("passage").over(rarest).alias("nth_passage"), F.sum("line").over(rarest).alias("nth_line"),
+        F.sum("passage").over(reply).alias("passages"), F.sum("line").over(reply).alias("all_lines"),
+    ).where("number > 0")
     replies = parsed.select("message_id", "quoted", "quoted_lines")
     originals = parsed.select(F.col("message_id").alias("original"), "passages", "lines")
     shared = F.size(F.array_intersect("quoted", "passages"))
     lines = F.when(shared == 0, F.size(F.array_intersect("quoted_lines", "lines"))).otherwise(0)
-    pairs = _candidates(parsed).join(replies, "message_id").join(originals, "original")
-    best = pairs.select("message_id", F.struct(shared.alias("shared"), lines.alias("lines"), "original").alias("match"))
-    return best.groupBy("message_id").agg(F.max("match").alias("match")).select("message_id", F.col("match.original").alias("parent_id"))
+    best, width = None, RECENT
+    while best is None or not going.isEmpty():
+        places = F.sequence(F.greatest(F.lit(1), F.col("number") - width + 1), "number")
+        pairs = going.select("hash", "message_id", F.explode(places).alias("number")).join(held, ["hash", "number"]).select("message_id", "original").distinct()
+        found = pairs.join(replies, "message_id").join(originals, "original").select(
+            "message_id", F.size("quoted").alias("quoted"), F.struct(shared.alias("shared"), lines.alias("lines"), "original").alias("match")
+        )
+        found = found if best is None else found.union(best)
+        best = materialize(found.groupBy("message_id").agg(F.max("quoted").alias("quoted"), F.max("match").alias("match")), "matches")
+        older = going.where(F.col("number") > width).withColumn("number", F.col("number") - width)
+        older = older.join(held.withColumnRenamed("original", "next"), ["hash", "number"]).join(best, "message_id")
+        going = materialize(older.where(_can_win()).select(going.columns), "older")
+        width *= 4
+    return best.select("message_id", F.col("match.original").alias("parent_id"))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -133,10 +172,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     and ``text``, its own lines as they are written, without blank ones at either end. A
     reply may quote any part of its original, or parts of several
     messages: the earlier message with most of the quoted passages is its parent, of
-    equals the last. Where no whole passage is known, lines count. Of a passage that many
-    messages hold, the last ``RECENT`` before the reply are compared, besides those found
-    by other passages. A message that quotes nothing known begins a conversation, as does
-    a null or empty one. Repeated rows give repeated results.
+    equals the last. Where no whole passage is known, lines count. A message that quotes
+    nothing known begins a conversation, as does a null or empty one. Repeated rows give
+    repeated results.
     """
     parsed = materialize(parse_messages(messages), "messages")
     parents = _parents(parsed)

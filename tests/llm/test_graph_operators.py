@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from assetflow.llm import similar_vectors
+from assetflow.llm import quotations, similar_vectors
 from assetflow.llm.components import connected_components
 from assetflow.llm.quotations import link_replies
 from assetflow.llm.similar_vectors import link_vectors
@@ -83,6 +83,35 @@ def test_replies_that_quote_parts_of_messages(spark):
     assert [rows[i] for i in range(1, 8)] == [None, None, 1, 1, 2, 1, 3] and rows[13] == 2 and rows[60] == 13
 
 
+def test_the_best_match_may_be_older_than_many_others(spark):
+    mail = [(1, "Red door.\n\nBlue roof.")] + [(i, "Red door." if i % 2 else "Blue roof.") for i in range(2, 62)]  # made up for the test
+    mail += [(70, "> Red door.\nWhich?\n> Blue roof.\nSure?"), (71, "> Blue roof.\nNice.")]
+    rows = {r.message_id: r.parent_id for r in link_replies(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert rows[70] == 1 and rows[71] == 60
+
+
+@pytest.mark.parametrize("recent", [1, 3])
+def test_parents_match_brute_force(spark, monkeypatch, recent):
+    monkeypatch.setattr(quotations, "RECENT", recent)
+    rng = random.Random(recent)
+    mail = []  # made up for the test: few different passages, so many messages share some
+    for i in range(260):
+        passages = ["\n".join(rng.choices("abcde", k=rng.randint(1, 2))) for _ in range(rng.randint(1, 3))]
+        marks = [rng.choice(["", "> ", "> ", "> > "]) for _ in passages]
+        mail.append((i, "\n\n".join(mark + passage.replace("\n", f"\n{mark}") for mark, passage in zip(marks, passages))))
+    messages = spark.createDataFrame(mail, "message_id long, text string")
+    parsed = [{k: set(v or ()) if k not in ("message_id", "text") else v for k, v in row.asDict().items()} for row in quotations.parse_messages(messages).collect()]
+    expected = {}
+    for reply in parsed:
+        matches = []
+        for other in parsed:
+            if other["message_id"] < reply["message_id"] and other["keys"] & reply["quoted_keys"]:
+                shared = len(reply["quoted"] & other["passages"])
+                matches.append((shared, 0 if shared else len(reply["quoted_lines"] & other["lines"]), other["message_id"]))
+        expected[reply["message_id"]] = max(matches)[2] if matches else None
+    assert {r.message_id: r.parent_id for r in link_replies(messages).collect()} == expected
+
+
 def test_own_lines_stay_as_written(spark):
     code = "Code:\n\n    if x:\n        y()\n\n  end"  # made up for the test
     mail = [(1, "\n \n" + code + " \n\n"), (2, "> Code:\n>\n>     if x:\n>         y()\n>\n>   end\n\n  1. Fine\n\n> > older\n  2. Good\x02")]
