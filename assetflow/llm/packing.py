@@ -4,11 +4,13 @@ Documents wait in one queue per source. Every window adds each source's target s
 its deficit, then is filled from the source that is furthest behind: deficit round-robin
 over token counts. A document that does not fit goes on in a later window. Deficits carry
 on from window to window while a source has documents; when it runs out, the others share
-its part in proportion. Every lane ends with all queues empty, so nothing is owed to the
-next one, and lanes are packed in parallel.
+its part in proportion.
 
-A lane is a hashed share of the documents, small enough for one task whatever the
-corpus holds; a source of any size is spread over all lanes.
+Windows are filled in parallel lanes, which are consecutive stretches of one schedule: every
+part of a queue has a turn, the time when its source is due to reach it at its share, and a
+lane takes the parts whose turns come next. It begins with the deficits that the lanes before
+it left, so a scarce source lasts as long as its share allows and runs out once. All lanes
+but the last hold the same number of tokens, whatever the corpus and its sources hold.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetflow.llm.bpe import encode, encoder
@@ -29,6 +31,9 @@ from assetflow.session import materialize
 WINDOW = 1024
 LANE_TOKENS = 1 << 21
 
+#: Documents take their turns in parts of at most this many tokens.
+PART_TOKENS = 1 << 14
+
 PIECE = "doc_id: long, start: long, length: long, doc_tokens: long, offset: long"
 
 
@@ -85,28 +90,72 @@ def fill_windows(
         yield pieces
 
 
-def _pack_lane(tokens: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """The sequences of one lane, from its documents and its sources' shares."""
-    tokens = tokens.sort_values(["doc_id", "n_tokens"], ignore_index=True)
-    place = {source: i for i, source in enumerate(state["name"])}
-    queues = [[] for _ in place]
-    for row, (source, size) in enumerate(zip(tokens["source"], tokens["n_tokens"])):
-        queues[place[source]].append((row, size))
-    names = [name if named else None for name, named in zip(tokens["doc_id"].tolist(), tokens["named"])]
-    sizes, ids = tokens["n_tokens"].tolist(), tokens["ids"].tolist()
+def _pack_lane(parts: pd.DataFrame) -> pd.DataFrame:
+    """The sequences of one lane, from the parts of documents that have their turn in it.
+
+    A source's deficit is what its share gave it until the lane begins, less the tokens that
+    earlier lanes took from its queue. Sources without a share wait for all others.
+    """
+    parts = parts.sort_values(["source", "place"], ignore_index=True)
+    heads = parts.drop_duplicates("source")
+    shares, now = heads["share"].to_numpy(), parts["turn"].min()
+    deficits = np.where(shares > 0, shares * (now if np.isfinite(now) else 0.0), -1e15) - heads["place"].to_numpy()
+    queue_of = {source: i for i, source in enumerate(heads["source"])}
+    queues, whole = [[] for _ in queue_of], []
+    for row, source, doc_id, start, size, ids in parts[["row", "source", "doc_id", "start", "doc_tokens", "ids"]].itertuples(index=False):
+        queue = queues[queue_of[source]]
+        if whole and whole[-1][0] == row:  # goes on with the document before it
+            whole[-1][4].append(ids)
+            queue[-1] = (queue[-1][0], queue[-1][1] + len(ids) // 2)
+        else:
+            queue.append((len(whole), len(ids) // 2))
+            whole.append((row, doc_id, start, size, [ids]))
+    named = dict(zip(parts["row"], parts["named"]))
+    texts = [b"".join(ids) for *_, ids in whole]
     found = []
-    for number, pieces in enumerate(fill_windows(queues, state["share"].to_numpy(), np.zeros(len(queues)))):
+    for number, pieces in enumerate(fill_windows(queues, shares, deficits)):
         ends = np.cumsum([0] + [length for _, _, length in pieces]).tolist()
-        content = b"".join(ids[row][2 * start : 2 * (start + length)] for row, start, length in pieces)
+        content = b"".join(texts[i][2 * start : 2 * (start + length)] for i, start, length in pieces)
         found.append((
-            (int(tokens["lane"][0]) << 32) + number,
+            (int(parts["lane"][0]) << 32) + number,
             np.frombuffer(content, "<u2").astype("<u4").tobytes(),
-            [{"doc_id": names[row], "start": start, "length": length, "doc_tokens": sizes[row], "offset": end}
-             for (row, start, length), end in zip(pieces, ends)],
+            [{"doc_id": whole[i][1] if named[whole[i][0]] else None, "start": whole[i][2] + start, "length": length, "doc_tokens": whole[i][3], "offset": end}
+             for (i, start, length), end in zip(pieces, ends)],
         ))
     return pd.DataFrame(found, columns=["sequence_id", "ids", "pieces"])
 
 
+def _with_sum_before(rows: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """``rows`` with the sum of ``value`` over all rows before each in ``order``."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    before = lambda window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = ranges.groupBy("range").agg(F.sum(value).alias(value))  # one row per range
+    sums = sums.select("range", before(Window.orderBy("range")).alias("earlier"))
+    here = ranges.withColumn(name, before(Window.partitionBy("range").orderBy(*order)))
+    return here.join(F.broadcast(sums), "range").withColumn(name, F.col(name) + F.col("earlier")).drop("range", "earlier")
+
+
+def _schedule(tokens: DataFrame, share: Column, lane_tokens: int) -> DataFrame:
+    """Parts of documents with their lane, ``place`` in the queue of their source and ``turn``."""
+    queued = tokens.select("row", "source", "doc_id", F.xxhash64("ids").alias("text_hash"), "n_tokens")
+    queued = materialize(_with_sum_before(queued, ["source", "doc_id", "text_hash", "row"], "n_tokens", "place"), "queues")
+    sources = queued.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.min("place").alias("first"))
+    parts = queued.join(sources.select("source", "first", share.alias("share")), "source").select(
+        "row", "source", "share", "n_tokens", (F.col("place") - F.col("first")).alias("place"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(PART_TOKENS).cast("long"))).alias("start"),
+    )
+    parts = parts.withColumns({"place": F.col("place") + F.col("start"), "length": F.least(F.lit(PART_TOKENS), F.col("n_tokens") - F.col("start"))})
+    # Small sources would all be due at the same time if their parts had no phase of their own.
+    phase = F.pmod(F.xxhash64("source"), F.lit(1000)) / 1000
+    turn = F.when(F.col("share") > 0, (F.col("place") + phase * F.col("length")) / F.col("share")).otherwise(F.lit(float("inf")))
+    timed = _with_sum_before(parts.drop("n_tokens").withColumn("turn", turn), ["turn", "place", "source"], "length", "at")
+    lane = lambda at: F.floor(at / lane_tokens)
+    cut = timed.withColumn("lane", F.explode(F.sequence(lane(F.col("at")), lane(F.col("at") + F.col("length") - 1))))
+    skip = F.greatest(F.lit(0), F.col("lane") * lane_tokens - F.col("at"))
+    end = F.least(F.col("length"), (F.col("lane") + 1) * lane_tokens - F.col("at"))
+    return cut.select("row", "lane", "share", "turn", (F.col("place") + skip).alias("place"), (F.col("start") + skip).alias("start"), (end - skip).alias("length"))
+
+
 def pack(docs: DataFrame, rank_file: str, mixture: dict[str, float] | None = None, lane_tokens: int = LANE_TOKENS) -> DataFrame:
     """Pack all documents into sequences of at most ``WINDOW`` tokens.
 
@@ -118,24 +167,20 @@ def pack(docs: DataFrame, rank_file: str, mixture: dict[str, float] | None = Non
 
     Returns ``sequence_id``, ``ids`` (little-endian unsigned 32-bit numbers) and
     ``pieces``, an array of document, start within the document, length, the document's
-    tokens and offset within the sequence. Padding to ``WINDOW`` is left to the reader of
-    the few short sequences (one per lane).
+    tokens and offset within the sequence. Sequences follow the mixture in the order of their
+    ids. Only the last one may be short; padding it to ``WINDOW`` is left to the reader.
     """
-    tokens = materialize(tokenize(docs, rank_file).withColumn("source", F.coalesce("source", F.lit(""))), "tokens")
+    tokens = tokenize(docs, rank_file).withColumns({"source": F.coalesce("source", F.lit("")), "row": F.monotonically_increasing_id()})
+    tokens = materialize(tokens, "tokens", compression="zstd")
     total = tokens.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    lanes = max(1, round(total / lane_tokens))
-    tokens = tokens.withColumn("lane", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("ids"))), F.lit(lanes)))
-    tokens = tokens.withColumns({"named": F.col("doc_id").isNotNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
-    counts = tokens.groupBy("lane", "source").agg(F.sum("n_tokens").alias("own"))
     share = F.col("source_tokens") / F.lit(float(max(total, 1)))
     for source, wanted in (mixture or {}).items():
         share = F.when(F.col("source") == source, F.lit(float(wanted))).otherwise(share)
-    by_source = counts.groupBy("source").agg(F.sum("own").alias("source_tokens")).withColumn("share", share)
-    state = counts.join(by_source, "source").select(F.col("lane").alias("of_lane"), F.col("source").alias("name"), "share")
-    return (
-        tokens.groupBy("lane").cogroup(state.groupBy("of_lane"))
-        .applyInPandas(_pack_lane, f"sequence_id long, ids binary, pieces array<struct<{PIECE}>>")
+    parts = _schedule(tokens, share, max(1, lane_tokens // WINDOW) * WINDOW).join(tokens, "row").select(
+        "lane", "row", "source", "share", "turn", "place", "start", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
+        F.col("n_tokens").alias("doc_tokens"), F.expr("substring(ids, int(2 * start + 1), int(2 * length))").alias("ids"),
     )
+    return parts.groupBy("lane").applyInPandas(_pack_lane, f"sequence_id long, ids binary, pieces array<struct<{PIECE}>>")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -144,18 +144,15 @@ def test_windows_keep_to_the_mixture():
 
 def test_every_lane_keeps_to_the_mixture(spark, ranks):
     rows = [(i, words(60, i), "scarce" if i % 5 == 0 else "common", 0.5, "x") for i in range(1500)]
-    lanes, left = {}, Counter()
-    packed = packing.pack(spark.createDataFrame(rows, SCHEMA), ranks, {"scarce": 0.5, "common": 0.5}, lane_tokens=100_000).collect()
+    lanes, scarce = set(), []
+    packed = packing.pack(spark.createDataFrame(rows, SCHEMA), ranks, {"scarce": 0.5, "common": 0.5}, lane_tokens=50_000).collect()
     for row in sorted(packed, key=lambda r: r.sequence_id):
-        taken = Counter()
-        for p in row.pieces:
-            taken[p.doc_id % 5 == 0] += p.length
-        lanes.setdefault(row.sequence_id >> 32, []).append(taken[True])
-        left[row.sequence_id >> 32] += taken[True]
-    assert len(lanes) > 2
-    for lane, scarce in lanes.items():
-        both = left[lane] // (packing.WINDOW // 2) - 1  # windows before the scarce source runs out
-        assert both > 5 and all(abs(sum(scarce[:n]) - n * packing.WINDOW / 2) <= packing.WINDOW for n in range(1, both))
+        lanes.add(row.sequence_id >> 32)
+        scarce.append(sum(p.length for p in row.pieces if p.doc_id % 5 == 0))
+    both = sum(scarce) // (packing.WINDOW // 2) - 1  # windows before the scarce source runs out, which it does once
+    assert len(lanes) > 4 and both > 2 * 50_000 // packing.WINDOW
+    assert all(abs(sum(scarce[:n]) - n * packing.WINDOW / 2) <= packing.WINDOW for n in range(1, both))
+    assert not any(scarce[both + 4 :]) and all(len(r.ids) == 4 * packing.WINDOW for r in packed if r.sequence_id != max(r.sequence_id for r in packed))
 
 
 def test_others_share_the_part_of_a_source_that_ran_out():
