@@ -155,6 +155,16 @@ def test_every_lane_keeps_to_the_mixture(spark, ranks):
     assert not any(scarce[both + 4 :]) and all(len(r.ids) == 4 * packing.WINDOW for r in packed if r.sequence_id != max(r.sequence_id for r in packed))
 
 
+def test_sources_are_spread_evenly_without_a_mixture(spark, ranks):
+    rows = [(i, words(60, i), "rare" if i < 300 else "common", 0.5, "x") for i in range(1500)]
+    packed = packing.pack(spark.createDataFrame(rows, SCHEMA), ranks, lane_tokens=50_000).collect()
+    packed.sort(key=lambda r: r.sequence_id)
+    rare = np.cumsum([sum(p.length for p in row.pieces if p.doc_id < 300) for row in packed])
+    tokens = np.cumsum([len(row.ids) // 4 for row in packed])
+    assert len({row.sequence_id >> 32 for row in packed}) > 4 and (np.diff(tokens)[:-1] == packing.WINDOW).all()
+    assert (abs(rare - tokens * rare[-1] / tokens[-1]) <= packing.WINDOW).all()
+
+
 def test_others_share_the_part_of_a_source_that_ran_out():
     queues = [[(0, 5000)], [(1, 300_000)], [(2, 100_000)]]
     taken = np.zeros(3)
