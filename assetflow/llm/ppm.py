@@ -36,6 +36,9 @@ SLICE_BYTES = 1 << 20
 #: About this many bytes of text share one lookup table.
 BLOCK_BYTES = 24_000_000
 
+#: Counting holds about this many keys at a time, however long the texts of a batch are.
+COUNTED_KEYS = 1 << 20
+
 _LOWER = np.frombuffer(LOWER, np.uint8)
 
 
@@ -66,11 +69,26 @@ def _counted(parts: list[np.ndarray], learn: list[bool]) -> tuple[np.ndarray, np
     return keys, counts
 
 
+def _counted_parts(parts: Iterator[tuple[np.ndarray, bool]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Count keys, each part with whether to learn from it, about ``COUNTED_KEYS`` at a time."""
+    held, learn, size = [], [], 0
+    for part, use in parts:
+        held.append(part)
+        learn.append(use)
+        size += len(part)
+        if size >= COUNTED_KEYS:
+            yield _counted(held, learn)
+            held, learn, size = [], [], 0
+    if held:
+        yield _counted(held, learn)
+
+
 def block_counts(docs: DataFrame) -> DataFrame:
     """Byte strings and words per block: ``block``, ``word`` (else a byte string), ``key``, ``count``.
 
     ``docs`` has ``block``, ``learn`` and ``text``. Counts cover only documents to learn
-    from; the others' keys are listed with 0. Keys are summed up per batch of a task.
+    from; the others' keys are listed with 0. A block's keys come in several parts, each
+    summed up.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,15 +97,13 @@ def block_counts(docs: DataFrame) -> DataFrame:
             views = list(byte_views(batch["text"]))
             for block in np.unique(blocks):
                 rows = np.flatnonzero(blocks == block)
-                use = [learn[i] for i in rows]
-                strings = [np.concatenate(list(context_strings(views[i]))) for i in rows]
-                for word, parts in ((False, strings), (True, [tokens_of(views[i]) for i in rows])):
-                    keys, counts = _counted(parts, use)
-                    size = len(keys)
-                    yield pa.record_batch({
-                        "block": pa.array(np.full(size, block, np.int32)), "word": pa.array(np.full(size, word)),
-                        "key": pa.array(keys), "count": pa.array(counts),
-                    })
+                for word, keys_of in ((False, context_strings), (True, lambda view: [tokens_of(view)])):
+                    for keys, counts in _counted_parts((part, learn[i]) for i in rows for part in keys_of(views[i])):
+                        size = len(keys)
+                        yield pa.record_batch({
+                            "block": pa.array(np.full(size, block, np.int32)), "word": pa.array(np.full(size, word)),
+                            "key": pa.array(keys), "count": pa.array(counts),
+                        })
 
     return docs.mapInArrow(run, "block int, word boolean, key long, count long")
 

@@ -196,6 +196,17 @@ def test_partial_matching_is_a_probability_model(spark, docs, texts, empty):
     assert sum(10 ** values[k] for k in keys) == pytest.approx(1)
 
 
+def test_keys_are_counted_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(ppm, "COUNTED_KEYS", 1000)
+    parts = [(np.arange(n, n + 300), n % 2 == 0) for n in range(40)]
+    counted, sizes = Counter(), []
+    for keys, counts in ppm._counted_parts(iter(parts)):
+        counted.update(dict(zip(keys.tolist(), counts.tolist())))
+        sizes.append(len(keys))
+    assert len(sizes) == 10 and max(sizes) < 1300
+    assert counted == Counter({key: sum(key in part for part, use in parts if use) for key in range(339)})
+
+
 def test_fingerprints_estimate_similarity(docs, texts, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs, 4).collect()}
     ids = sorted(texts)
