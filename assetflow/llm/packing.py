@@ -98,7 +98,7 @@ def _pack_lane(parts: pd.DataFrame) -> pd.DataFrame:
     """
     parts = parts.sort_values(["source", "place"], ignore_index=True)
     heads = parts.drop_duplicates("source")
-    shares, now = heads["share"].to_numpy(), parts["turn"].min()
+    shares, now = heads["share"].to_numpy(), parts["turn"].min() if parts["lane"][0] else 0.0
     deficits = np.where(shares > 0, shares * (now if np.isfinite(now) else 0.0), -1e15) - heads["place"].to_numpy()
     queue_of = {source: i for i, source in enumerate(heads["source"])}
     queues, whole = [[] for _ in queue_of], []
@@ -137,8 +137,8 @@ def _with_sum_before(rows: DataFrame, order: list[str], value: str, name: str) -
 
 def _schedule(tokens: DataFrame, share: Column, lane_tokens: int) -> DataFrame:
     """Parts of documents with their lane, ``place`` in the queue of their source and ``turn``."""
-    queued = tokens.select("row", "source", "doc_id", F.xxhash64("ids").alias("text_hash"), "n_tokens")
-    queued = materialize(_with_sum_before(queued, ["source", "doc_id", "text_hash", "row"], "n_tokens", "place"), "queues")
+    queued = tokens.select("row", "source", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "n_tokens", F.xxhash64("ids").alias("text_hash"))
+    queued = materialize(_with_sum_before(queued, ["source", "doc_id", "n_tokens", "text_hash", "row"], "n_tokens", "place"), "queues")
     sources = queued.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.min("place").alias("first"))
     parts = queued.join(sources.select("source", "first", share.alias("share")), "source").select(
         "row", "source", "share", "n_tokens", (F.col("place") - F.col("first")).alias("place"),
