@@ -1,22 +1,23 @@
 """Mixture-controlled packing of tokenised documents into fixed-length sequences.
 
-Documents wait in one queue per source. Every window adds each source's target share to
-its deficit, then is filled from the source that is furthest behind: deficit round-robin
-over token counts. A document that does not fit goes on in a later window. Deficits carry
-on from window to window while a source has documents; when it runs out, the others share
-its part in proportion.
-
-Windows are filled in parallel lanes, which are consecutive stretches of one schedule: every
-part of a queue has a turn, the time when its source is due to reach it at its share, and a
-lane takes the parts whose turns come next. It begins with the deficits that the lanes before
-it left, so a scarce source lasts as long as its share allows and runs out once. All lanes
-but the last hold the same number of tokens, whatever the corpus and its sources hold.
+Documents wait in one queue per source, in parts of at most a window. Deficit round-robin
+serves the queues: in every round each source in turn adds its share of a window to its
+deficit and sends the parts that the deficit covers; what is left carries on to the next
+round. A source that ran out is passed over, so the others share its place in proportion.
+What is sent fills one window after the other.
+
+A part is sent in the round in which all its source has gained covers the queue up to the
+end of the part. So the place of every part in the whole order is known from a sum over the
+queue, and windows are filled in parallel lanes, consecutive stretches of that order. A lane
+begins with the deficits that the lanes before it left, and the sequences are the same
+whatever the length of a lane.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,6 @@ from assetflow.session import materialize
 WINDOW = 1024
 LANE_TOKENS = 1 << 21
 
-#: Documents take their turns in parts of at most this many tokens.
-PART_TOKENS = 1 << 14
-
 PIECE = "doc_id: long, start: long, length: long, doc_tokens: long, offset: long"
 
 
@@ -64,64 +62,55 @@ def tokenize(docs: DataFrame, rank_file: str, end_id: int = 0) -> DataFrame:
 def fill_windows(
     queues: list[list[tuple[int, int]]], shares: np.ndarray, deficits: np.ndarray, window: int = WINDOW
 ) -> Iterator[list[tuple[int, int, int]]]:
-    """Fill windows from ``queues`` of (document, tokens); yields each window's pieces as
-    (document, start, length). Every token is in exactly one piece; only the last window
-    may be short. Shares count in proportion to those of the sources that still have tokens.
+    """Fill windows from ``queues`` of (document, tokens) by deficit round-robin; yields each
+    window's pieces as (document, start, length). Every token is in exactly one piece; only
+    the last window may be short. Sources without a share follow all others.
     """
-    deficits = deficits.astype(float).copy()
-    heads, used = [0] * len(queues), [0] * len(queues)
-    waiting = np.array([0.0 if queue else -np.inf for queue in queues])
-    while np.isfinite(waiting).any():
-        active = np.where(np.isfinite(waiting), shares, 0.0)
-        deficits += active * (window / (active.sum() or 1.0))
-        space, pieces = window, []
-        while space and np.isfinite(waiting).any():
-            behind = int(np.argmax(deficits + waiting))
-            document, size = queues[behind][heads[behind]]
-            length = min(space, size - used[behind])
-            pieces.append((document, used[behind], length))
-            space -= length
-            deficits[behind] -= length
-            used[behind] += length
-            if used[behind] == size:
-                heads[behind], used[behind] = heads[behind] + 1, 0
-                if heads[behind] == len(queues[behind]):
-                    waiting[behind] = -np.inf
+    parts, rounds = [], [np.zeros(0)]
+    for queue, share, deficit in zip(queues, shares, deficits):
+        own = [(document, start, min(window, size - start)) for document, size in queue for start in range(0, size, window)]
+        ends = np.cumsum([length for _, _, length in own])
+        parts += own
+        rounds.append(np.ceil((ends - deficit) / (share * window)) if share > 0 else np.full(len(own), np.inf))
+    space, pieces = window, []
+    for i in np.argsort(np.concatenate(rounds), kind="stable"):  # within a round, source after source
+        document, start, left = parts[i]
+        while left:
+            length = min(space, left)
+            pieces.append((document, start, length))
+            start, left, space = start + length, left - length, space - length
+            if not space:
+                yield pieces
+                space, pieces = window, []
+    if pieces:
         yield pieces
 
 
-def _pack_lane(parts: pd.DataFrame) -> pd.DataFrame:
-    """The sequences of one lane, from the parts of documents that have their turn in it.
+def _pack_lane(parts: pd.DataFrame, windows: int) -> pd.DataFrame:
+    """The sequences of one lane of so many windows, from the parts of documents that are sent in it.
 
-    A source's deficit is what its share gave it until the lane begins, less the tokens that
-    earlier lanes took from its queue. Sources without a share wait for all others.
+    A source's deficit is what it gained before the round in which the lane begins, less
+    the tokens that earlier lanes took from its queue. The lane's last part may reach into
+    the next lane, which has the rest of it.
     """
     parts = parts.sort_values(["source", "place"], ignore_index=True)
     heads = parts.drop_duplicates("source")
-    shares, now = heads["share"].to_numpy(), parts["turn"].min() if parts["lane"][0] else 0.0
-    deficits = np.where(shares > 0, shares * (now if np.isfinite(now) else 0.0), -1e15) - heads["place"].to_numpy()
-    queue_of = {source: i for i, source in enumerate(heads["source"])}
-    queues, whole = [[] for _ in queue_of], []
-    for row, source, doc_id, start, size, ids in parts[["row", "source", "doc_id", "start", "doc_tokens", "ids"]].itertuples(index=False):
-        queue = queues[queue_of[source]]
-        if whole and whole[-1][0] == row:  # goes on with the document before it
-            whole[-1][4].append(ids)
-            queue[-1] = (queue[-1][0], queue[-1][1] + len(ids) // 2)
-        else:
-            queue.append((len(whole), len(ids) // 2))
-            whole.append((row, doc_id, start, size, [ids]))
-    named = dict(zip(parts["row"], parts["named"]))
-    texts = [b"".join(ids) for *_, ids in whole]
+    shares, begun = heads["share"].to_numpy(), parts["round"].min() - 1
+    deficits = shares * WINDOW * (begun if np.isfinite(begun) else 0) - heads["place"].to_numpy()
+    queues = [[(i, len(ids) // 2) for i, ids in queue.items()] for _, queue in parts.groupby("source")["ids"]]
+    rows, doc_ids, named, starts, sizes, ids = (parts[name].tolist() for name in ("row", "doc_id", "named", "start", "doc_tokens", "ids"))
     found = []
-    for number, pieces in enumerate(fill_windows(queues, shares, deficits)):
-        ends = np.cumsum([0] + [length for _, _, length in pieces]).tolist()
-        content = b"".join(texts[i][2 * start : 2 * (start + length)] for i, start, length in pieces)
-        found.append((
-            (int(parts["lane"][0]) << 32) + number,
-            np.frombuffer(content, "<u2").astype("<u4").tobytes(),
-            [{"doc_id": whole[i][1] if named[whole[i][0]] else None, "start": whole[i][2] + start, "length": length, "doc_tokens": whole[i][3], "offset": end}
-             for (i, start, length), end in zip(pieces, ends)],
-        ))
+    for number, filled in enumerate(islice(fill_windows(queues, shares, deficits), windows)):
+        pieces, offset, last = [], 0, None
+        for i, skipped, length in filled:
+            start = starts[i] + skipped
+            if last == (rows[i], start):  # goes on with the piece before it
+                pieces[-1]["length"] += length
+            else:
+                pieces.append({"doc_id": doc_ids[i] if named[i] else None, "start": start, "length": length, "doc_tokens": sizes[i], "offset": offset})
+            offset, last = offset + length, (rows[i], start + length)
+        content = b"".join(ids[i][2 * start : 2 * (start + length)] for i, start, length in filled)
+        found.append(((int(parts["lane"][0]) << 32) + number, np.frombuffer(content, "<u2").astype("<u4").tobytes(), pieces))
     return pd.DataFrame(found, columns=["sequence_id", "ids", "pieces"])
 
 
@@ -136,24 +125,23 @@ def _with_sum_before(rows: DataFrame, order: list[str], value: str, name: str) -
 
 
 def _schedule(tokens: DataFrame, share: Column, lane_tokens: int) -> DataFrame:
-    """Parts of documents with their lane, ``place`` in the queue of their source and ``turn``."""
+    """Parts of documents with their lane, the ``round`` that sends them and their ``place`` in the queue of their source."""
     queued = tokens.select("row", "source", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "n_tokens", F.xxhash64("ids").alias("text_hash"))
     queued = materialize(_with_sum_before(queued, ["source", "doc_id", "n_tokens", "text_hash", "row"], "n_tokens", "place"), "queues")
-    sources = queued.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.min("place").alias("first"))
-    parts = queued.join(sources.select("source", "first", share.alias("share")), "source").select(
+    sources = queued.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.min("place").alias("first"), F.min_by("n_tokens", "place").alias("head"))
+    # Each source begins with a deficit of its own, below its first part: small sources would all be served in the same rounds.
+    begins = F.pmod(F.xxhash64("source"), F.lit(1000)) / 1000 * F.least(F.lit(WINDOW), F.col("head"))
+    parts = queued.join(sources.select("source", share.alias("share"), (F.col("first") + begins).alias("first")), "source").select(
         "row", "source", "share", "n_tokens", (F.col("place") - F.col("first")).alias("place"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(PART_TOKENS).cast("long"))).alias("start"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(WINDOW).cast("long"))).alias("start"),
     )
-    parts = parts.withColumns({"place": F.col("place") + F.col("start"), "length": F.least(F.lit(PART_TOKENS), F.col("n_tokens") - F.col("start"))})
-    # Small sources would all be due at the same time if their parts had no phase of their own.
-    phase = F.pmod(F.xxhash64("source"), F.lit(1000)) / 1000
-    turn = F.when(F.col("share") > 0, (F.col("place") + phase * F.col("length")) / F.col("share")).otherwise(F.lit(float("inf")))
-    timed = _with_sum_before(parts.drop("n_tokens").withColumn("turn", turn), ["turn", "place", "source"], "length", "at")
+    parts = parts.withColumns({"place": F.col("place") + F.col("start"), "length": F.least(F.lit(WINDOW), F.col("n_tokens") - F.col("start"))})
+    sent = F.when(F.col("share") > 0, F.ceil((F.col("place") + F.col("length")) / (F.col("share") * WINDOW)).cast("double")).otherwise(F.lit(float("inf")))
+    timed = _with_sum_before(parts.drop("n_tokens").withColumn("round", sent), ["round", "source", "place"], "length", "at")
     lane = lambda at: F.floor(at / lane_tokens)
     cut = timed.withColumn("lane", F.explode(F.sequence(lane(F.col("at")), lane(F.col("at") + F.col("length") - 1))))
     skip = F.greatest(F.lit(0), F.col("lane") * lane_tokens - F.col("at"))
-    end = F.least(F.col("length"), (F.col("lane") + 1) * lane_tokens - F.col("at"))
-    return cut.select("row", "lane", "share", "turn", (F.col("place") + skip).alias("place"), (F.col("start") + skip).alias("start"), (end - skip).alias("length"))
+    return cut.select("row", "lane", "share", "round", (F.col("place") + skip).alias("place"), (F.col("start") + skip).alias("start"), (F.col("length") - skip).alias("length"))
 
 
 def pack(docs: DataFrame, rank_file: str, mixture: dict[str, float] | None = None, lane_tokens: int = LANE_TOKENS) -> DataFrame:
@@ -176,11 +164,12 @@ def pack(docs: DataFrame, rank_file: str, mixture: dict[str, float] | None = Non
     share = F.col("source_tokens") / F.lit(float(max(total, 1)))
     for source, wanted in (mixture or {}).items():
         share = F.when(F.col("source") == source, F.lit(float(wanted))).otherwise(share)
-    parts = _schedule(tokens, share, max(1, lane_tokens // WINDOW) * WINDOW).join(tokens, "row").select(
-        "lane", "row", "source", "share", "turn", "place", "start", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
+    windows = max(1, lane_tokens // WINDOW)
+    parts = _schedule(tokens, share, windows * WINDOW).join(tokens, "row").select(
+        "lane", "row", "source", "share", "round", "place", "start", F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
         F.col("n_tokens").alias("doc_tokens"), F.expr("substring(ids, int(2 * start + 1), int(2 * length))").alias("ids"),
     )
-    return parts.groupBy("lane").applyInPandas(_pack_lane, f"sequence_id long, ids binary, pieces array<struct<{PIECE}>>")
+    return parts.groupBy("lane").applyInPandas(lambda lane: _pack_lane(lane, windows), f"sequence_id long, ids binary, pieces array<struct<{PIECE}>>")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -165,6 +165,15 @@ def test_sources_are_spread_evenly_without_a_mixture(spark, ranks):
     assert (abs(rare - tokens * rare[-1] / tokens[-1]) <= packing.WINDOW).all()
 
 
+def test_lanes_together_are_one_round_robin(spark, ranks):
+    # Documents of very unequal length: a lane often ends within a document and within a round.
+    rows = [(i, words(900 if i % 7 == 0 else 40, i), f"s{i % 7 % 3}", 0.5, "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    packed = lambda lane_tokens: [(r.ids, r.pieces) for r in packing.pack(docs, ranks, {"s1": 0.5, "s2": 0.0}, lane_tokens).orderBy("sequence_id").collect()]
+    whole = packed(1 << 30)
+    assert len(whole) > 100 and packed(5000) == whole
+
+
 def test_others_share_the_part_of_a_source_that_ran_out():
     queues = [[(0, 5000)], [(1, 300_000)], [(2, 100_000)]]
     taken = np.zeros(3)
