@@ -12,7 +12,8 @@ Documents with equal sets are one class from the start. In a bucket of classes t
 share a key, all are first compared with one of them; only classes that this leaves
 outside its component are compared with the rest, each pair in the first bucket that it
 shares. So large groups of near copies cost a row per member, not per pair, and no bucket
-is capped.
+is capped. Members of a group that are almost, but not quite, similar enough must still be
+compared pair by pair; these comparisons are made in blocks that share their texts.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ PERCENT = 75
 COMPARED = 512
 WORDS = COMPARED // 16
 
+#: Shingles of the pairs that are compared together; a text is read once for all of them.
+BLOCK_SHINGLES = 1 << 18
+
 _FACTORS = mix(np.arange(1, COMPARED + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -173,6 +177,33 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFr
     return both.mapInArrow(run, "id long, other long")
 
 
+def blocks_of(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the two parts of their ``home`` that ``id`` and ``other`` are dealt into."""
+    homes = pairs.groupBy("home").agg(F.ceil(F.sqrt(F.sum("sizes") / BLOCK_SHINGLES)).alias("parts"))
+    part = lambda name: F.pmod(F.xxhash64(name), F.col("parts"))
+    return pairs.join(homes, "home").select("home", part("id").alias("part"), part("other").alias("other_part"), "id", "other")
+
+
+def confirm_in_blocks(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Like ``confirm``, for pairs (with ``home``, a group they lie in, and ``sizes``, the
+    shingles of both) of which many share a document.
+
+    The documents of a home are dealt into parts, and the pairs between two parts are
+    compared together. A text is sent and split into shingles once for each part it meets, not
+    once for each pair, and a block holds about ``BLOCK_SHINGLES`` however large its home is.
+    """
+    placed, block = blocks_of(materialize(pairs, "pairs")), ["home", "part", "other_part"]
+    members = placed.select(*block, "id").union(placed.select(*block, "other")).distinct()
+    texts = members.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").select(*block, "id", "text").toDF("of_home", "a", "b", "doc_id", "text")
+
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = dict(zip(texts["doc_id"].to_pylist(), map(shingle_set, strings(texts["text"]))))
+        keep = [_similar(sets[a], sets[b], percent) for a, b in zip(pairs["id"].to_pylist(), pairs["other"].to_pylist())]
+        return pairs.select(["id", "other"]).filter(pa.array(keep, pa.bool_()))
+
+    return placed.groupBy(*block).cogroup(texts.groupBy("of_home", "a", "b")).applyInArrow(compare, "id long, other long")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The group of near copies of every document.
 
@@ -213,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     planes = lambda name: [F.col("first.signature")[i].alias(f"{name}{i}") for i in range(16)]
     columns = lambda name, count: [F.col(f"{name}{i}") for i in range(count)]
     outside = placed.where("root != first_root").select(
-        "key", "id", "size", "root", F.expr(f"shiftleft(1L, cast((key >> 48) div {CHUNK} * {CHUNK} as int))").alias("chunk"),
+        "key", "id", "size", "root", F.col("first_root").alias("home"), F.expr(f"shiftleft(1L, cast((key >> 48) div {CHUNK} * {CHUNK} as int))").alias("chunk"),
         F.expr(f"(key >> 48) % {CHUNK} = 0").alias("leading"),
     )
     unsettled = outside.select("key").distinct()
@@ -231,8 +262,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     crossing = outside.join(rest, (
         (F.col("key") == F.col("key2")) & (F.col("root") != F.col("root2"))
         & alike(F.col("size"), F.col("size2")) & once & (differ <= most_differing(percent))
-    )).select(F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("other"))
-    more = confirm(crossing, docs, percent)
+    )).select("home", F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("other"), (F.col("size") + F.col("size2")).alias("sizes"))
+    more = confirm_in_blocks(crossing, docs, percent)
     roots = connected_components(links.union(more))
     leaders = classes.select("set_high", "set_low", F.col("id").alias("node")).join(roots, "node", "left")
     groups = (

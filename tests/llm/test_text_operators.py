@@ -118,6 +118,20 @@ def test_bpe_round_trip_of_whole_texts(docs, texts, empty, ranks):
     assert pieces == encoding.encode_ordinary(long)
 
 
+def test_pairs_of_one_group_share_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
+    base = words(200, 5, 10**6)
+    texts = {i: edit(base, 4 + i % 9, i) for i in range(60)}
+    pairs = [(0, a, b, 400) for a in texts for b in texts if a < b]
+    docs = spark.createDataFrame([(i, t, "s", 0.5, "x") for i, t in texts.items()], SCHEMA)
+    sets = {i: {tuple(t.split()[n : n + 5]) for n in range(len(t.split()) - 4)} for i, t in texts.items()}
+    expected = {(a, b) for _, a, b, _ in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    confirmed = near_duplicates.confirm_in_blocks(spark.createDataFrame(pairs, "home long, id long, other long, sizes long"), docs)
+    assert 0 < len(expected) < len(pairs) and sorted(map(tuple, confirmed.collect())) == sorted(expected)
+    blocks = near_duplicates.blocks_of(spark.createDataFrame(pairs, "home long, id long, other long, sizes long"))
+    assert blocks.select("home", "part", "other_part", "id").distinct().count() < len(pairs) / 2
+
+
 def test_packing_places_every_token_once(docs, texts, empty, ranks):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in texts.items()}
