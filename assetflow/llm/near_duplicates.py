@@ -5,26 +5,25 @@ signatures differ in at most ``2 * CHUNKS - 1`` symbols, some chunk of theirs di
 one symbol at most (pigeonhole), so listing every chunk with each of its symbols left out
 finds all such pairs. A pair of documents as similar as asked for differs in a quarter of
 its symbols, half of what is allowed; missing one is a matter of one in a million. Every
-candidate is confirmed on the full shingle sets; before their texts are fetched, a longer
-signature rules out those that are clearly less similar.
+candidate is confirmed on the full shingle sets.
 
 Documents with equal sets are one class from the start. In a bucket of classes that
-share a key, all are first compared with one of them; only classes that this leaves
-outside its component are compared with the rest, each pair in the first bucket that it
-shares. So large groups of near copies cost a row per member, not per pair, and no bucket
-is capped. Members of a group that are almost, but not quite, similar enough must still be
-compared pair by pair; these comparisons are made in blocks that share their texts.
+share a key, all are first compared with one of them. Where this leaves some outside its
+component, the classes of the bucket meet again by their rarest shingles: two sets that are
+similar enough share one among the first few of each. Copies that changed too much to be
+linked to their original have as many shingles of their own, so they meet no other copy.
+Large groups of near copies then cost a row per member, not per pair, and no bucket is
+capped. Only copies that are all just below the threshold, without an original that links
+them, are still compared pair by pair; these comparisons share their texts in blocks.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetflow.llm.components import connected_components
@@ -37,76 +36,23 @@ CHUNKS = 10
 SYMBOLS = CHUNK * CHUNKS
 PERCENT = 75
 
-#: Symbols of the longer signature, of four bits each, that tells candidates apart before
-#: texts are fetched; the index uses the first ``SYMBOLS`` hash functions of it.
-COMPARED = 512
-WORDS = COMPARED // 16
+#: Bits that tell which documents' texts are needed; their number bounds what is broadcast.
+MARKS = 1 << 24
 
 #: Shingles of the pairs that are compared together; a text is read once for all of them.
 BLOCK_SHINGLES = 1 << 18
 
-_FACTORS = mix(np.arange(1, COMPARED + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The MinHash values of a non-empty shingle set."""
-    lowest = np.full(COMPARED, np.iinfo(np.uint64).max)
+    lowest = np.full(SYMBOLS, np.iinfo(np.uint64).max)
     for start in range(0, len(hashes), 512):
         lowest = np.minimum(lowest, (hashes[start : start + 512, None] * _FACTORS).min(axis=0))
     return mix(lowest)
 
 
-def bit_planes(values: np.ndarray, bits: int) -> np.ndarray:
-    """The lowest ``bits`` bits of every value, turned over: first the lowest bit of all, then the next.
-
-    Each plane is filled up to whole 64-bit numbers.
-    """
-    planes = np.zeros((bits, -(-len(values) // 64) * 64), np.uint8)
-    planes[:, : len(values)] = (values >> np.arange(bits, dtype=np.uint64)[:, None]) & np.uint64(1)
-    return np.packbits(planes, axis=1, bitorder="little").view(np.int64).ravel()
-
-
-def symbols_of(planes: np.ndarray) -> np.ndarray:
-    """The symbols of signatures, from one row of 16 planes each."""
-    bits = np.unpackbits(planes.view(np.uint8).reshape(len(planes), 16, 8), axis=2, bitorder="little", count=SYMBOLS)
-    symbols = np.zeros((len(planes), SYMBOLS), np.uint16)
-    for bit in range(16):
-        symbols |= bits[:, bit].astype(np.uint16) << bit
-    return symbols
-
-
-def differing(a: list[Column], b: list[Column]) -> Column:
-    """A number with a bit for each of up to 64 symbols, set if they differ; ``a`` and ``b`` hold a plane each."""
-    return reduce(Column.bitwiseOR, (left.bitwiseXOR(right) for left, right in zip(a, b)))
-
-
-def differing_symbols(a: list[Column], b: list[Column]) -> Column:
-    """In how many four-bit symbols two longer signatures differ."""
-    groups = WORDS // 4
-    return reduce(Column.__add__, (F.bit_count(differing(a[i::groups], b[i::groups])) for i in range(groups)))
-
-
-def at_first_shared_key(chunk: Column, leading: Column, a: list[Column], b: list[Column]) -> Column:
-    """Whether a key that two signatures share is the first such key.
-
-    They share a key of every chunk in which at most one symbol differs: the one without
-    that symbol, or all four if none differs. ``chunk`` has the lowest bit of the key's
-    chunk set, ``leading`` says whether the key leaves out the first symbol of its chunk.
-    """
-    each = lambda digit: F.lit(int(digit * CHUNKS, 16))
-    differ = differing(a, b)
-    pairs = differ.bitwiseAND(each("5")) + F.shiftright(differ, 1).bitwiseAND(each("5"))
-    counts = pairs.bitwiseAND(each("3")) + F.shiftright(pairs, 2).bitwiseAND(each("3"))
-    shared = F.bitwise_not(F.shiftright(counts, 1).bitwiseOR(F.shiftright(counts, 2))).bitwiseAND(each("1"))
-    return (shared.bitwiseAND(-shared) == chunk) & (leading | (differ.bitwiseAND(chunk * 15) != 0))
-
-
-def most_differing(percent: int) -> int:
-    """The symbols in which sets of that similarity may differ: the mean and 4.5 deviations."""
-    chance = (1 - percent / 100) * 15 / 16
-    return int(COMPARED * chance + 4.5 * (COMPARED * chance * (1 - chance)) ** 0.5)
-
-
 def index_keys(symbols: np.ndarray) -> np.ndarray:
     """For each row of symbols, each chunk with each symbol left out, as one number."""
     chunks = symbols.reshape(len(symbols), CHUNKS, CHUNK).astype(np.int64)
@@ -118,25 +64,22 @@ def index_keys(symbols: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, size and 128-bit digest of the shingle set, and its packed signatures."""
+    """``doc_id``, size and 128-bit digest of the shingle set, and its signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, high, low, signatures, packed = [], [], [], [], []
+            sizes, high, low, signatures = [], [], [], []
             for text in strings(batch["text"]):
                 hashes = shingle_set(text)
                 sizes.append(len(hashes))
                 high.append(int(np.bitwise_xor.reduce(mix(hashes)).view(np.int64)) if len(hashes) else 0)
                 low.append(int(hashes.sum().view(np.int64)) if len(hashes) else 0)
-                values = signature(hashes) if len(hashes) else None
-                signatures.append(None if values is None else bit_planes(values[:SYMBOLS], 16))
-                packed.append(None if values is None else bit_planes(values, 4))
+                signatures.append(signature(hashes).astype(np.uint16).tobytes() if len(hashes) else None)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "set_high": pa.array(high, pa.int64()),
-                "set_low": pa.array(low, pa.int64()), "signature": pa.array(signatures, pa.list_(pa.int64())),
-                "packed": pa.array(packed, pa.list_(pa.int64())),
+                "set_low": pa.array(low, pa.int64()), "signature": pa.array(signatures, pa.binary()),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_high long, set_low long, signature array<long>, packed array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_high long, set_low long, signature binary")
 
 
 def keyed(classes: DataFrame) -> DataFrame:
@@ -144,13 +87,27 @@ def keyed(classes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                keys = index_keys(symbols_of(batch["signature"].flatten().to_numpy().reshape(len(batch), 16)))
+                keys = index_keys(np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS))
                 each = lambda name: pa.array(np.repeat(batch[name].to_numpy(), keys.shape[1]))
                 yield pa.record_batch({"key": pa.array(keys.ravel()), "id": each("id"), "size": each("size")})
 
     return classes.mapInArrow(run, "key long, id long, size long")
 
 
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that ``ids`` (one column) lists, and of few others.
+
+    A join with the result gives the same rows as one with ``docs``, but need not send
+    every text: hashed ids are looked up in ``MARKS`` bits first.
+    """
+    mark = lambda column: F.pmod(F.xxhash64(column), F.lit(MARKS))
+    marks = ids.select(mark(ids.columns[0]).alias("mark")).groupBy(F.shiftright("mark", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits")
+    )
+    found = docs.select("doc_id", "text", mark("doc_id").alias("mark")).withColumn("word", F.shiftright("mark", 6))
+    return found.join(F.broadcast(marks), "word").where(F.getbit("bits", F.col("mark") % 64) == 1).select("doc_id", "text")
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
@@ -158,10 +115,10 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Those of ``pairs`` (``id``, ``other``) whose full shingle sets are similar enough."""
-    text = docs.select("doc_id", "text")
+    pairs = materialize(pairs, "candidates")
     both = (
-        pairs.join(text.toDF("id", "text"), "id")
-        .join(text.toDF("other", "other_text"), "other").select("id", "other", "text", "other_text")
+        pairs.join(texts_of(pairs.select("id"), docs).toDF("id", "text"), "id")
+        .join(texts_of(pairs.select("other"), docs).toDF("other", "other_text"), "other").select("id", "other", "text", "other_text")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +150,8 @@ def confirm_in_blocks(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT)
     once for each pair, and a block holds about ``BLOCK_SHINGLES`` however large its home is.
     """
     placed, block = blocks_of(materialize(pairs, "pairs")), ["home", "part", "other_part"]
-    members = placed.select(*block, "id").union(placed.select(*block, "other")).distinct()
-    texts = members.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").select(*block, "id", "text").toDF("of_home", "a", "b", "doc_id", "text")
+    members = materialize(placed.select(*block, "id").union(placed.select(*block, "other")).distinct(), "block_members")
+    texts = members.join(texts_of(members.select("id"), docs).toDF("id", "text"), "id").select(*block, "id", "text").toDF("of_home", "a", "b", "doc_id", "text")
 
     def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
         sets = dict(zip(texts["doc_id"].to_pylist(), map(shingle_set, strings(texts["text"]))))
@@ -204,6 +161,77 @@ def confirm_in_blocks(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT)
     return placed.groupBy(*block).cogroup(texts.groupBy("of_home", "a", "b")).applyInArrow(compare, "id long, other long")
 
 
+def similar_sizes(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def rarest_shingles(classes: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The shingles by which ``classes`` (``id``, ``size`` and others) can find all similar ones.
+
+    Put the shingles of every set in one order, rare ones first. The first one that two
+    similar sets share has all others they share behind it, so it comes early in both: how
+    early depends on their sizes. Each row has the size of the largest set that may be found by
+    a shingle (``most``) and, to join on, a hash of that shingle and two ranges of sizes: the
+    set's own and one of theirs (``bucket``). Shingles of one class alone are left out.
+    """
+    columns = classes.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(strings(batch["text"])):
+                hashes = shingle_set(text).view(np.int64)
+                yield pa.record_batch({"id": pa.array(np.full(len(hashes), batch["id"][i].as_py())), "shingle": pa.array(hashes)})
+
+    texts = classes.select("id").join(texts_of(classes.select("id"), docs).toDF("id", "text"), "id")
+    found = materialize(texts.mapInArrow(run, "id long, shingle long"), "shingles")
+    times = found.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    shared, own = found.join(times, "shingle").join(classes, "id"), Window.partitionBy("id")
+    before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "shingle")) - 1
+    early = shared.withColumn("before", before).withColumn("most", F.expr(f"(size - before) * {100 + percent} div {percent} - size"))
+    size_range = lambda size: F.floor(16 * F.log(size)).cast("int")
+    least, own, theirs = F.expr(f"({percent} * size + 99) div 100"), size_range("size"), F.col("theirs")
+    partners = early.where(least <= F.col("most")).withColumn("theirs", F.explode(F.sequence(size_range(least), size_range("most"))))
+    return partners.select(*columns, "most", F.xxhash64("shingle", F.least(own, theirs), F.greatest(own, theirs)).alias("bucket"))
+
+
+def of_several_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``bucket`` holds several components, with their ``root`` and the ``first`` row of the bucket."""
+    rows, bucket = rows.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id")), Window.partitionBy("bucket")
+    several = rows.withColumn("roots", F.struct(F.min("root").over(bucket).alias("least"), F.max("root").over(bucket).alias("greatest")))
+    first = F.min(F.struct("id", "size", "most", "root")).over(bucket)
+    return several.withColumn("first", first).where("roots.least < roots.greatest").drop("roots")
+
+
+def link_the_rest(met: DataFrame, roots: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``roots`` after all links between components are found.
+
+    ``met`` lists classes (``id``, ``size``) with the first (``other``) of each bucket they
+    lie in. Only classes of buckets that hold several components are looked at.
+    """
+    placed = met.join(roots.toDF("id", "root"), "id", "left").join(roots.toDF("other", "first_root"), "other", "left").select(
+        "id", "size", "other", (F.coalesce("root", "id") != F.coalesce("first_root", "other")).alias("outside")
+    )
+    unsettled = placed.join(placed.where("outside").select("other").distinct(), "other", "left_semi")
+    unsettled = materialize(unsettled.groupBy("id", "size").agg(F.max("outside").alias("outside")), "unsettled")
+    columns = [F.col(c) for c in ("id", "size", "most", "root")]
+    firsts, others = [F.col(f"first.{c}") for c in ("id", "size", "most", "root")], [F.col(f"{c}2") for c in ("id", "size", "most", "root")]
+
+    def pairs(rows: DataFrame, a: list[Column], b: list[Column]) -> DataFrame:
+        """Pairs of different components that may be similar by their sizes and the place of the shared shingle."""
+        (id, size, most, root), (id2, size2, most2, root2) = a, b
+        fit = (root != root2) & similar_sizes(size, size2, percent) & (size <= most2) & (size2 <= most)
+        return rows.where(fit).select(
+            F.least(root, root2).alias("home"), F.least(id, id2).alias("id"), F.greatest(id, id2).alias("other"), (size + size2).alias("sizes")
+        ).distinct()
+
+    rows = materialize(of_several_components(rarest_shingles(unsettled, docs, percent), roots), "rarest")
+    roots = connected_components(roots.union(confirm(pairs(rows, columns, firsts).select("id", "other"), docs, percent)))
+    rows = materialize(of_several_components(rows.drop("root", "first"), roots).drop("first"), "rarest")
+    both = rows.where("outside").join(rows.select("bucket", *(F.col(c).alias(f"{c}2") for c in ("id", "size", "most", "root"))), "bucket")
+    return connected_components(roots.union(confirm_in_blocks(pairs(both, columns, others), docs, percent)))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The group of near copies of every document.
 
@@ -219,52 +247,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = materialize(sketch(docs), "sketches")
     classes = materialize(
         sketches.where("n_shingles > 0").groupBy("set_high", "set_low")
-        .agg(F.min_by(F.struct("signature", "packed", "n_shingles"), "doc_id").alias("first"), F.min("doc_id").alias("id")),
+        .agg(F.min_by(F.struct("signature", "n_shingles"), "doc_id").alias("first"), F.min("doc_id").alias("id")),
         "classes",
     )
-    keys = keyed(classes.select("id", "first.signature", F.col("first.n_shingles").alias("size")))
-    keys = materialize(keys, "keys")
+    keys = materialize(keyed(classes.select("id", "first.signature", F.col("first.n_shingles").alias("size"))), "keys")
     buckets = keys.groupBy("key").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("members")).where("members > 1")
-    members = materialize(
-        keys.join(buckets, "key").select("key", "id", "size", F.col("first.id").alias("other"), F.col("first.size").alias("other_size")),
-        "members",
-    )
-    alike = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    stars = members.where((F.col("id") != F.col("other")) & alike(F.col("size"), F.col("other_size"))).select("id", "other").distinct()
-    links = materialize(confirm(stars, docs, percent), "links")
-    roots = connected_components(links)
-
-    root = roots.toDF("id", "root")
-    first_root = roots.toDF("other", "first_root")
-    placed = members.join(root, "id", "left").join(first_root, "other", "left").select(
-        "key", "id", "size", "other", F.coalesce("root", "id").alias("root"), F.coalesce("first_root", "other").alias("first_root")
-    )
-    placed = placed.where("id != other")
-    words = lambda name: [F.col("first.packed")[i].alias(f"{name}{i}") for i in range(WORDS)]
-    planes = lambda name: [F.col("first.signature")[i].alias(f"{name}{i}") for i in range(16)]
-    columns = lambda name, count: [F.col(f"{name}{i}") for i in range(count)]
-    outside = placed.where("root != first_root").select(
-        "key", "id", "size", "root", F.col("first_root").alias("home"), F.expr(f"shiftleft(1L, cast((key >> 48) div {CHUNK} * {CHUNK} as int))").alias("chunk"),
-        F.expr(f"(key >> 48) % {CHUNK} = 0").alias("leading"),
-    )
-    unsettled = outside.select("key").distinct()
-    rest = placed.join(unsettled, "key", "left_semi").select(
-        F.col("key").alias("key2"), F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("root").alias("root2"),
-        (F.col("root") != F.col("first_root")).alias("outside2"),
-    )
-    outside = materialize(outside.join(classes.select("id", *words("a"), *planes("c")), "id"), "outside")
-    rest = materialize(rest.join(classes.select(F.col("id").alias("id2"), *words("b"), *planes("d")), "id2"), "rest")
-    # Columns that are never null spare the join below a null check per operation.
-    never_null = lambda df: df.select(*(F.coalesce(c, F.lit(0)).alias(c) if re.fullmatch(r"[abcd]\d+|chunk", c) else c for c in df.columns))
-    outside, rest = never_null(outside), never_null(rest)
-    differ = differing_symbols(columns("a", WORDS), columns("b", WORDS))
-    once = at_first_shared_key(F.col("chunk"), F.col("leading"), columns("c", 16), columns("d", 16)) & (~F.col("outside2") | (F.col("id") < F.col("id2")))
-    crossing = outside.join(rest, (
-        (F.col("key") == F.col("key2")) & (F.col("root") != F.col("root2"))
-        & alike(F.col("size"), F.col("size2")) & once & (differ <= most_differing(percent))
-    )).select("home", F.least("id", "id2").alias("id"), F.greatest("id", "id2").alias("other"), (F.col("size") + F.col("size2")).alias("sizes"))
-    more = confirm_in_blocks(crossing, docs, percent)
-    roots = connected_components(links.union(more))
+    met = keys.join(buckets, "key").select("id", "size", F.col("first.id").alias("other"), F.col("first.size").alias("other_size"))
+    met = materialize(met.where("id != other").distinct(), "met")
+    links = confirm(met.where(similar_sizes(F.col("size"), F.col("other_size"), percent)).select("id", "other"), docs, percent)
+    roots = link_the_rest(met, connected_components(links), docs, percent)
     leaders = classes.select("set_high", "set_low", F.col("id").alias("node")).join(roots, "node", "left")
     groups = (
         sketches.join(leaders.where("node is not null"), ["set_high", "set_low"], "left")

@@ -92,6 +92,23 @@ def test_near_duplicates_of_drifting_copies(spark):
     assert [found[i] for i in range(len(rows))] == root and 40 < len(set(root)) < 120
 
 
+def test_copies_just_outside_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    base = words(240, 77, 10**6).split(" ")
+    changed = lambda i, places: " ".join(f"own{i}x{n}" if n in places else word for n, word in enumerate(base))
+    near = [" ".join(base)] + [changed(i, {5 + 3 * i}) for i in range(1, 60)]
+    far = [changed(100 + i, {5 + i % 20 + 30 * n for n in range(7)}) for i in range(60)]  # 74 % similar to the first text
+    compared, confirm = [], near_duplicates.confirm_in_blocks
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "confirm_in_blocks", counted)
+    docs = spark.createDataFrame(list(enumerate(near + far)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {i: 0 if i < 60 else i for i in range(120)} and sum(compared) < 120
+
+
 def test_repeated_passages_match_brute_force(docs, texts, empty):
     size, data = repeats.LENGTH, {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(d[k : k + size] for d in data.values() for k in range(len(d) - size + 1))
