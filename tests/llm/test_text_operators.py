@@ -236,6 +236,21 @@ def test_partial_matching_is_a_probability_model(spark, docs, texts, empty):
     assert sum(10 ** values[k] for k in keys) == pytest.approx(1)
 
 
+def test_blocks_of_texts_share_one_model_and_write_no_steps(spark, docs, texts):
+    from pyspark.sql import functions as F
+
+    from assetflow.session import checkpoint_dir
+
+    steps = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "assetflow-steps")
+    before = set(os.listdir(steps)) if os.path.isdir(steps) else set()
+    learn = F.col("doc_id") % 2 == 1
+    one, many = ({r.doc_id: r for r in ppm.score_documents(docs, learn, size).collect()} for size in (1 << 30, 2000))
+    assert set(one) == set(many) == set(texts)
+    for i, row in one.items():
+        assert many[i].score == pytest.approx(row.score) and many[i][1:4] == row[1:4]
+    assert (set(os.listdir(steps)) if os.path.isdir(steps) else set()) == before
+
+
 def test_keys_are_counted_in_bounded_parts(monkeypatch):
     monkeypatch.setattr(ppm, "COUNTED_KEYS", 1000)
     parts = [(np.arange(n, n + 300), n % 2 == 0) for n in range(40)]
