@@ -44,16 +44,20 @@ MSG_CAPACITY = "Capacity must numeric."
 MSG_USED = "Used must be numeric."
 
 
-def with_typed_fields(df: DataFrame, doc: Column, keep: list[str], written: Column | None = None) -> DataFrame:
+def with_typed_fields(
+    df: DataFrame, doc: Column, keep: list[str], written: Column | None = None, is_object: Column | None = None
+) -> DataFrame:
     """``keep`` columns plus ``doc_ok``, the 22 typed fields and ``invalid_fields``.
 
     ``doc_ok`` is true when the text is a JSON object. Enum fields keep only labels of
     their domain, metrics become decimal(38,9); ``invalid_fields`` lists, sorted, the
     enum and metric fields that are present but not typeable. ``written`` is the document
-    with its numbers quoted, if the caller has it already.
+    with its numbers quoted and ``is_object`` whether it is an object, if the caller has
+    them already.
     """
     allow_duplicate_keys(df.sparkSession)
-    parsed = with_json_fields(df, doc, DOC_FIELDS, [*keep, is_json_object(doc).alias("doc_ok")], written)
+    doc_ok = is_json_object(doc) if is_object is None else is_object
+    parsed = with_json_fields(df, doc, DOC_FIELDS, [*keep, doc_ok.alias("doc_ok")], written)
     raw, ok, number = F.col("fields"), F.col("doc_ok"), F.col("numbers")
     typed = {}
     bad = {}

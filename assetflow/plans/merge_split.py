@@ -70,12 +70,15 @@ def judge_shape(requests: DataFrame, order: list[str]) -> DataFrame:
     dups = repeated_values(F.col("_names"))
     msg = shape_message(F.col("storage_action"), F.col("parent_ids"), F.col("_n_children"))
     first = F.try_element_at(F.col("_elems"), F.lit(1))
+    texts = F.transform("_elems", lambda child: F.struct(
+        F.to_json(child["plain"]).alias("text"), F.to_json(child["written"]).alias("written")
+    ))
     return parsed.select(
         "request_id",
         F.struct(*[F.col(c) for c in order]).alias("_ord"),
         F.coalesce(F.col("storage_action"), F.lit("")).alias("_action"),
         "parent_ids",
-        "child_array",
+        texts.alias("_children"),
         F.coalesce(F.col("excluded_name"), F.lit("")).alias("_excluded"),
         msg.alias("_shape"),
         F.when(F.size(dups) > 0, F.array_join(dups, ",")).alias("_dups"),
@@ -86,15 +89,12 @@ def judge_shape(requests: DataFrame, order: list[str]) -> DataFrame:
 def explode_children(judged: DataFrame) -> DataFrame:
     """One typed row per child of the requests passing rules 1-6, with local rule messages."""
     open_requests = judged.where(F.col("_shape").isNull() & F.col("_dups").isNull())
-    children = open_requests.select(
-        "request_id", "_ord", "_excluded", "_first_org",
-        F.posexplode(json_array_documents("child_array")).alias("pos", "_child"),
-    )
-    texts = children.select(
-        "request_id", "_ord", "_excluded", "_first_org", "pos",
-        F.to_json("_child.plain").alias("_text"), F.to_json("_child.written").alias("_written"),
-    )
-    typed = with_typed_fields(texts, F.col("_text"), ["request_id", "_ord", "_excluded", "_first_org", "pos"], F.col("_written"))
+    keep = ["request_id", "_ord", "_excluded", "_first_org"]
+    children = open_requests.select(*keep, F.posexplode("_children").alias("pos", "_child"))
+    # The texts were written from parsed values, so the first character tells an object.
+    text = F.col("_child.text")
+    is_object = F.coalesce(F.startswith(text, F.lit("{")), F.lit(False))
+    typed = with_typed_fields(children, text, [*keep, "pos"], F.col("_child.written"), is_object)
     c = {name: F.col(name) for name in typed.columns}
     before, after = local_failure(c)
     return typed.select("*", before.alias("_pre"), after.alias("_post"))

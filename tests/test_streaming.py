@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+from assetflow.plans.merge_split import explode_children, judge_shape
+from assetflow.session import materialize
 from assetflow.sources.schemas import SCHEMAS
 from assetflow.streaming.continuous import ingest_stream, merge_split_stream
 from tests import sequential_model as model
@@ -109,3 +111,12 @@ def test_merge_split_stream_matches_model_across_batches_and_restart(spark):
     edges = spark.read.parquet(f"{out}/storage_relationship").collect()
     want = {(e, p) for r in reqs if expected[r[0]][0] == "Success" for e in expected[r[0]][4] for p in set(r[2])}
     assert {(e.entity_id, e.parent_id) for e in edges} == want and len(edges) == len(want)
+
+
+def test_child_documents_are_parsed_once_from_the_request(spark):
+    requests = spark.createDataFrame([r for f in REQUEST_FILES for r in f], SCHEMAS["storage_requests"])
+    judged = materialize(judge_shape(requests, ["request_id"]), "requests")
+    children = explode_children(judged)
+    plan = children._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan.lower() and "parsejson" not in plan.lower()
+    assert {(r.request_id, r.identifier) for r in children.collect() if r.request_id in (1, 5)} == {(1, "m"), (5, "q"), (5, "s")}
